@@ -1,0 +1,35 @@
+"""Join helpers with explicit, checked broadcast decisions."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables at or under this many rows are broadcast to every task.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Counts at most ``max_rows + 1`` rows, so the check stays cheap however
+    large the table turns out to be.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Column | list | str,
+    how: str = "left",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join a (usually small) lookup table to a large fact table.
+
+    The lookup side is broadcast only after its row count is checked; a
+    larger lookup falls back to a shuffled join that adaptive execution may
+    still turn into a broadcast at run time.
+    """
+    side = F.broadcast(lookup) if fits_broadcast(lookup, max_rows) else lookup
+    return facts.join(side, on, how)
