@@ -324,3 +324,14 @@ def decode_event_telemetry(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_customer_supplier(spark: SparkSession, folder: str) -> DataFrame:
     return events.match_customer_supplier(load(spark, folder, "customer"), load(spark, folder, "supplier"))
+
+
+# -------------------------------------------------------------------- model
+
+
+def default_risk_model(spark: SparkSession, folder: str, model_path: str | None = None, seed: int = 7) -> DataFrame:
+    """Train the default-risk model, save it and score held-out contracts."""
+    from lastro.plans import risk
+
+    out = model_path or scratch_path(spark, "default-risk-model")
+    return risk.default_risk_model(_loans(spark, folder), _products(spark, folder), out, seed)
