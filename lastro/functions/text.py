@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
 def digits_only(c: Column) -> Column:
@@ -28,7 +29,7 @@ def branch_number(c: Column) -> Column:
     return F.when(c.rlike(r"^[0-9]+$"), F.concat(F.lit("#"), stripped)).otherwise(c)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC composition.  Spark SQL has no normalisation function,
     so this one step runs as an Arrow-batched pandas UDF."""

@@ -34,7 +34,10 @@ CONTRACT_COLUMNS = [
     "inadimplente_12m",
 ]
 
-ZERO = F.lit(0).cast("decimal(38,2)")
+
+
+def _zero():
+    return F.lit(0).cast("decimal(38,2)")
 
 
 def newest_per_key(df: DataFrame, key: str, order: str, columns: list[str]) -> DataFrame:
@@ -270,3 +273,64 @@ def query_catalog(spark: SparkSession, table: str, view: str = "contracts", sql:
     default SQL returns the whole table."""
     register_view(spark.table(table), view)
     return spark.sql(sql or f"SELECT * FROM {view}")
+
+
+# ------------------------------------------------------- reference SQL
+# Plain-SQL statements of what the catalog reports return (DuckDB dialect,
+# tables registered under their own names); the tests compare each job
+# with its statement.
+
+CURRENT_CONTRACTS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY numero_contrato ORDER BY carga_em DESC) AS rn
+  FROM loan_contracts) WHERE rn = 1
+"""
+
+LOOKUP_PRODUCT_NAMES_SQL = f"""
+WITH cur AS ({CURRENT_CONTRACTS_SQL})
+SELECT c.numero_contrato, c.codigo_modalidade, c.nome_modalidade,
+       p.nome_modalidade AS nome_catalogo, p.familia, p.prazo_max_meses
+FROM cur c LEFT JOIN product_types p ON p.codigo_modalidade = trim(c.codigo_modalidade)
+"""
+
+BONUS_TOTALS_BY_PRODUCT_SQL = f"""
+WITH cur AS ({CURRENT_CONTRACTS_SQL})
+SELECT trim(codigo_modalidade) AS codigo_modalidade, count(*) AS n_contracts,
+       CAST(sum(valor_operacao) AS DECIMAL(38,2)) AS total_operacao,
+       CAST(sum(valor_bonus_relacionamento) AS DECIMAL(38,2)) AS total_bonus
+FROM cur GROUP BY 1
+"""
+
+CONTRACTS_DUE_BY_MONTH_SQL = f"""
+WITH cur AS ({CURRENT_CONTRACTS_SQL})
+SELECT CAST(date_trunc('month', CASE WHEN regexp_full_match(data_vencimento, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            THEN TRY_STRPTIME(data_vencimento, '%Y-%m-%d') END) AS DATE) AS due_month,
+       count(*) AS n_contracts, CAST(sum(valor_operacao) AS DECIMAL(38,2)) AS total_operacao
+FROM cur GROUP BY 1
+"""
+
+TOP_COMPANIES_BY_EXPOSURE_SQL = f"""
+WITH cur AS ({CURRENT_CONTRACTS_SQL}),
+c AS (SELECT regexp_replace(cnpj_empresa, '[^0-9]', '', 'g') AS cnpj, count(*) AS n_contracts,
+             CAST(sum(valor_operacao) AS DECIMAL(38,2)) AS total_operacao FROM cur GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY total_operacao DESC, cnpj ASC) AS INTEGER) AS rank,
+       cnpj, n_contracts, total_operacao
+FROM c ORDER BY rank LIMIT 10
+"""
+
+PREVIEW_CONTRACTS_SQL = "SELECT * FROM loan_contracts ORDER BY numero_contrato, carga_em LIMIT 20"
+
+QUERY_CATALOG_SQL = "SELECT * FROM loan_contracts"
+
+CONTRACTS_WITH_HOLDERS_SQL = f"""
+WITH cur AS ({CURRENT_CONTRACTS_SQL}),
+h AS (SELECT agencia, conta, regexp_replace(cnpj, '[^0-9]', '', 'g') AS holder FROM account_holders)
+SELECT c.numero_contrato, c.agencia_cliente, c.conta_cliente,
+       count(h.conta) > 0 AS holder_found,
+       coalesce(bool_or(h.holder = regexp_replace(c.cnpj_empresa, '[^0-9]', '', 'g')), false) AS company_is_holder
+FROM cur c LEFT JOIN h ON h.conta = c.conta_cliente AND (
+     CASE WHEN regexp_full_match(h.agencia, '[0-9]+') AND regexp_full_match(c.agencia_cliente, '[0-9]+')
+          THEN CAST(h.agencia AS HUGEINT) = CAST(c.agencia_cliente AS HUGEINT)
+          ELSE h.agencia = c.agencia_cliente END)
+GROUP BY 1, 2, 3
+"""

@@ -341,3 +341,14 @@ def delimited_lines(scores: DataFrame, sep: str = ",") -> DataFrame:
     ``sep`` and no quoting; a NULL field is empty so positions never shift."""
     fields = [F.coalesce(F.col(c), F.lit("")) for c in MESSAGE_FIELDS]
     return scores.select("doc_path", F.concat_ws(sep, *fields).alias("line"))
+
+
+# ------------------------------------------------------- reference SQL
+# Plain-SQL statement of the file selection (DuckDB dialect).
+
+CONTRACT_FILE_MANIFEST_SQL = """
+SELECT doc_path, regexp_extract(doc_path, '[^/]*$') AS file_name, size_bytes, modified_at
+FROM contract_documents
+WHERE starts_with(doc_path, 'landing/contratos/')
+  AND strpos(substr(doc_path, 19), '/') = 0 AND strpos(substr(doc_path, 19), '.json') > 0
+"""

@@ -68,3 +68,25 @@ def holder_groups(holders: DataFrame) -> DataFrame:
         F.col("label").alias("group_id"),
         F.coalesce(F.col("group_accounts"), F.lit(1)).cast("bigint").alias("group_accounts"),
     )
+
+
+# ------------------------------------------------------- reference SQL
+# Plain-SQL statements of the holder reports (DuckDB dialect).
+
+CURRENT_HOLDERS_SQL = r"""
+WITH n AS (
+  SELECT CASE WHEN length(agencia) >= 4 THEN agencia ELSE lpad(agencia, 4, '0') END AS agencia, conta,
+         regexp_replace(cnpj, '[^0-9]', '', 'g') AS cnpj, nome, atualizado_em FROM account_holders),
+r AS (SELECT *, row_number() OVER (PARTITION BY agencia, conta, cnpj
+                                   ORDER BY atualizado_em DESC, nome DESC NULLS LAST) AS rn FROM n)
+SELECT agencia, conta, cnpj, trim(regexp_replace(nfc_normalize(nome), '\s+', ' ', 'g')) AS nome, atualizado_em
+FROM r WHERE rn = 1
+"""
+
+HOLDER_NAME_CONFLICTS_SQL = r"""
+WITH f AS (
+  SELECT DISTINCT regexp_replace(cnpj, '[^0-9]', '', 'g') AS cnpj,
+         lower(trim(regexp_replace(nfc_normalize(nome), '\s+', ' ', 'g'))) AS form
+  FROM account_holders WHERE cnpj IS NOT NULL AND nome IS NOT NULL)
+SELECT cnpj, list_sort(list(form)) AS names FROM f GROUP BY cnpj HAVING count(*) >= 2
+"""

@@ -58,3 +58,40 @@ def score_order_contracts(orders: DataFrame, lineitem: DataFrame, as_of: str = O
     """Score the order contracts as of ``as_of``: one row per scored order."""
     labels = label_contracts(order_contracts(orders, lineitem), as_of)
     return score_records(labels.where(F.col("outcome") == "scored"), keys=("o_orderkey",))
+
+
+# ------------------------------------------------------- reference SQL
+# The scoring rules restated relationally over orders and line items
+# (DuckDB dialect): grouping with bool_or, an ordered double sum and the
+# position-last ship date instead of array expressions.
+
+SCORE_ORDER_CONTRACTS_SQL = """
+WITH li AS (
+  SELECT *, row_number() OVER (PARTITION BY l_orderkey
+            ORDER BY l_linenumber NULLS FIRST, l_shipdate NULLS FIRST, l_extendedprice NULLS FIRST) AS pos
+  FROM lineitem),
+n AS (SELECT l_orderkey, count(*) AS n_lines FROM lineitem GROUP BY 1),
+kept AS (SELECT * FROM li WHERE l_returnflag IS DISTINCT FROM 'R'),
+agg AS (
+  SELECT l_orderkey, count(*) AS n_kept,
+         bool_or(l_extendedprice IS NULL) AS bad_amount,
+         bool_or(coalesce(l_discount > 0.085, false)) AS not_agreed,
+         list_reduce(list(CAST(CAST(l_extendedprice AS DECIMAL(18,2)) AS DOUBLE) ORDER BY pos), lambda a, b: a + b) AS total,
+         arg_max(l_shipdate, pos) AS last_ship
+  FROM kept GROUP BY 1)
+SELECT o.o_orderkey,
+       coalesce(lpad(CAST(o.o_custkey AS VARCHAR), 14, '0'), 'None') AS cnpj,
+       coalesce(strftime(o.o_orderdate, '%Y-%m-%d'), 'None') AS data_contratacao,
+       CAST(NULL AS VARCHAR) AS data_pagamento,
+       coalesce(CAST(CAST(o.o_totalprice AS DECIMAL(18,2)) AS VARCHAR), 'None') AS valor_operacao,
+       coalesce(strftime(o.o_orderdate + INTERVAL 365 DAY, '%Y-%m-%d'), 'None') AS data_vencimento,
+       CAST(coalesce(n.n_lines, 0) AS VARCHAR) AS quantidade_parcelas_pagas,
+       '1.5' AS pontuacao,
+       strftime(a.last_ship, '%Y-%d-%mT%H:%M:%S') AS data_pgto_ultima_parcela,
+       'True' AS adimplente,
+       CAST(a.total AS VARCHAR) AS valor_pago,
+       '' AS df1
+FROM orders o JOIN agg a ON a.l_orderkey = o.o_orderkey LEFT JOIN n ON n.l_orderkey = o.o_orderkey
+WHERE a.n_kept > 0 AND NOT a.bad_amount AND NOT a.not_agreed
+  AND a.last_ship IS NOT NULL AND CAST(a.last_ship AS DATE) <> DATE '2001-07-26'
+"""

@@ -1,0 +1,48 @@
+"""Each job against its plain-SQL statement, run by DuckDB over sf0.01."""
+
+from __future__ import annotations
+
+import pytest
+
+from lastro import jobs
+from lastro.plans import catalog, contracts, events, holders, orders, slips
+from tests.conftest import assert_same_rows, duck, rows_of
+
+CASES = [
+    ("current_contracts", jobs.current_contracts, catalog.CURRENT_CONTRACTS_SQL),
+    ("lookup_product_names", jobs.lookup_product_names, catalog.LOOKUP_PRODUCT_NAMES_SQL),
+    ("bonus_totals_by_product", jobs.bonus_totals_by_product, catalog.BONUS_TOTALS_BY_PRODUCT_SQL),
+    ("contracts_due_by_month", jobs.contracts_due_by_month, catalog.CONTRACTS_DUE_BY_MONTH_SQL),
+    ("top_companies_by_exposure", jobs.top_companies_by_exposure, catalog.TOP_COMPANIES_BY_EXPOSURE_SQL),
+    ("preview_contracts", jobs.preview_contracts, catalog.PREVIEW_CONTRACTS_SQL),
+    ("query_catalog", jobs.query_catalog, catalog.QUERY_CATALOG_SQL),
+    ("load_contract_records_json", jobs.load_contract_records_json, catalog.QUERY_CATALOG_SQL),
+    ("contracts_with_holders", jobs.contracts_with_holders, catalog.CONTRACTS_WITH_HOLDERS_SQL),
+    ("dedupe_slips", jobs.dedupe_slips, slips.DEDUPE_SLIPS_SQL),
+    ("slip_totals_by_account", jobs.slip_totals_by_account, slips.SLIP_TOTALS_BY_ACCOUNT_SQL),
+    ("slips_by_due_month", jobs.slips_by_due_month, slips.SLIPS_BY_DUE_MONTH_SQL),
+    ("orphan_slips", jobs.orphan_slips, slips.ORPHAN_SLIPS_SQL),
+    ("match_slips_by_branch", jobs.match_slips_by_branch, slips.MATCH_SLIPS_BY_BRANCH_SQL),
+    ("match_slips_by_account", jobs.match_slips_by_account, slips.MATCH_SLIPS_BY_ACCOUNT_SQL),
+    ("current_holders", jobs.current_holders, holders.CURRENT_HOLDERS_SQL),
+    ("holder_name_conflicts", jobs.holder_name_conflicts, holders.HOLDER_NAME_CONFLICTS_SQL),
+    ("contract_file_manifest", jobs.contract_file_manifest, contracts.CONTRACT_FILE_MANIFEST_SQL),
+    ("match_customer_supplier", jobs.match_customer_supplier, events.MATCH_CUSTOMER_SUPPLIER_SQL),
+    ("decode_event_props", jobs.decode_event_props, events.DECODE_EVENT_PROPS_SQL),
+    ("score_order_contracts", jobs.score_order_contracts, orders.SCORE_ORDER_CONTRACTS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql(spark, sf001, name, job, sql):
+    df = job(spark, sf001)
+    cols, expected = duck(sf001, sql)
+    assert df.columns == cols
+    assert_same_rows(rows_of(df), expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "sf001"])
+def test_order_contract_counts(spark, request, folder):
+    expected = {"sf0001": 911, "sf001": 9145}[folder]
+    path = request.getfixturevalue(folder)
+    assert jobs.score_order_contracts(spark, path).count() == expected
