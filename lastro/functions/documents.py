@@ -119,6 +119,29 @@ def first_failure(kept: Column) -> Column:
     return F.aggregate(kept, F.lit(None).cast("string"), step)
 
 
+def scan_payments(kept: Column) -> Column:
+    """One left-to-right pass over the kept (typed) payments giving
+    ``failure`` (as :func:`first_failure`), ``total`` (amounts added as
+    doubles in order) and ``last_text`` (date text of the last payment)."""
+    init = F.struct(
+        F.lit(None).cast("string").alias("failure"),
+        F.lit(0.0).alias("total"),
+        F.lit(None).cast("string").alias("last_text"),
+    )
+
+    def step(acc: Column, p: Column) -> Column:
+        failure = F.when(~is_dot_decimal(p["valor_pagamento"]), F.lit("bad_amount")).when(
+            ~F.coalesce(p["flag_false"], F.lit(False)), F.lit("not_agreed")
+        )
+        return F.struct(
+            F.coalesce(acc["failure"], failure).alias("failure"),
+            (acc["total"] + dot_decimal_double(p["valor_pagamento"])).alias("total"),
+            p["data_pagamento"].alias("last_text"),
+        )
+
+    return F.aggregate(kept, init, step)
+
+
 def amount_sum(kept: Column) -> Column:
     """Kept amounts added as doubles, left to right."""
     return F.aggregate(kept, F.lit(0.0), lambda acc, p: acc + dot_decimal_double(p["valor_pagamento"]))

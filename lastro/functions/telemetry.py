@@ -100,9 +100,18 @@ def _as_timestamp_object(v: Column) -> Column:
     return F.when(_kind(v).startswith("OBJECT"), F.struct(_as_long(_date_of(v)).alias("$date")))
 
 
+NUMERIC_ARRAY = r"^ARRAY<(BIGINT|DOUBLE|FLOAT|DECIMAL\([0-9]+,[0-9]+\)|VOID)>$"
+
+
 def _as_double_array(v: Column) -> Column:
+    """An all-number array is cast in one step; only arrays holding other
+    JSON types take the element-by-element path."""
+    kind = _kind(v)
     items = F.try_variant_get(v, "$", "array<variant>")
-    return F.when(_kind(v).startswith("ARRAY"), F.transform(items, _as_double))
+    return (
+        F.when(kind.rlike(NUMERIC_ARRAY), F.try_variant_get(v, "$", "array<double>"))
+        .when(kind.startswith("ARRAY"), F.transform(items, _as_double))
+    )
 
 
 CONVERT = {
@@ -134,7 +143,7 @@ def _valid_type(name: str, kind: str, v: Column) -> Column:
     elif kind == "timestamp_object":
         ok = _kind(v).startswith("OBJECT") & F.coalesce(_is_integer(_date_of(v)), F.lit(False))
     else:
-        ok = _kind(v).rlike(r"^ARRAY<(BIGINT|DOUBLE|FLOAT|DECIMAL\([0-9]+,[0-9]+\)|VOID)>$")
+        ok = _kind(v).rlike(NUMERIC_ARRAY)
     return F.is_variant_null(v) | ok
 
 

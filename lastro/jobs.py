@@ -54,7 +54,11 @@ def score_contracts_same_day(spark: SparkSession, folder: str, as_of=None) -> Da
 def label_contract_outcomes(spark: SparkSession, folder: str, as_of=None, quarantine: str | None = None) -> DataFrame:
     """Outcome of every selected file; files that are not scored are also
     written with their outcome to the ``quarantine`` folder."""
-    labels = contracts.label_contract_outcomes(_docs(spark, folder), as_of)
+    # Labels are small (path, number, outcome): written once, so the
+    # documents are parsed once, then the quarantine is cut from the copy.
+    staged = scratch_path(spark, "contract-labels")
+    contracts.label_contract_outcomes(_docs(spark, folder), as_of).write.parquet(staged)
+    labels = spark.read.parquet(staged)
     target = quarantine or scratch_path(spark, "contract-quarantine")
     labels.where(F.col("outcome") != "scored").write.mode("overwrite").parquet(target)
     return labels
@@ -134,13 +138,41 @@ def scored_company_slips(spark: SparkSession, folder: str, as_of=None) -> DataFr
     return slips.scored_company_slips(companies, _holders(spark, folder), _slips(spark, folder))
 
 
-def publish_score_messages(spark: SparkSession, folder: str, topic: str = "scores", as_of=None) -> DataFrame:
-    """Dictionary-text score messages, ready for a topic sink."""
-    return contracts.score_messages(score_contracts(spark, folder, as_of), topic, "dict")
+def _publish(spark, folder, topic, as_of, style, sink_format, sink_options):
+    from lastro.sinks.topics import publish_messages
+
+    messages = contracts.score_messages(score_contracts(spark, folder, as_of), topic, style)
+    options = dict(sink_options or {})
+    if sink_format == "kafka":
+        publish_messages(messages, "kafka", **options)
+        return messages
+    path = options.setdefault("path", scratch_path(spark, f"topic-{topic}"))
+    publish_messages(messages, sink_format, mode="overwrite", **options)
+    return spark.read.format(sink_format).load(path).select("topic", "value")
+
+
+def publish_score_messages(spark: SparkSession, folder: str, topic: str = "scores", as_of=None,
+                           sink_format: str = "parquet", sink_options: dict | None = None) -> DataFrame:
+    """Publish one dictionary-text message per scored file to ``topic``.
+
+    ``sink_format="kafka"`` with broker options sends to a Kafka topic;
+    the default writes the topic as a Parquet folder (under the checkpoint
+    root unless ``sink_options["path"]`` is given) and returns it read back.
+    """
+    return _publish(spark, folder, topic, as_of, "dict", sink_format, sink_options)
+
+
+def publish_score_messages_json(spark: SparkSession, folder: str, topic: str = "scores", as_of=None,
+                                sink_format: str = "parquet", sink_options: dict | None = None) -> DataFrame:
+    """As :func:`publish_score_messages`, with compact JSON message values."""
+    return _publish(spark, folder, topic, as_of, "json", sink_format, sink_options)
+
 
+def bonus_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One nested relationship-bonus record per catalog contract row."""
+    from lastro.plans.bonus import build_bonus_records
 
-def publish_score_messages_json(spark: SparkSession, folder: str, topic: str = "scores", as_of=None) -> DataFrame:
-    return contracts.score_messages(score_contracts(spark, folder, as_of), topic, "json")
+    return build_bonus_records(_loans(spark, folder))
 
 
 def export_scores_by_year(spark: SparkSession, folder: str, target: str | None = None, as_of=None) -> DataFrame:

@@ -111,14 +111,16 @@ def _doc_field(name: str) -> Column:
 
 
 def _typed_documents(listing: DataFrame, prefix: str = LANDING_PREFIX) -> DataFrame:
-    return parsed(listing, prefix).select(
+    docs = parsed(listing, prefix).select(
         "doc_path",
         "modified_at",
         "malformed",
         _doc_field("numero_contrato").alias("numero_contrato"),
         *[_doc_field(c).alias(c) for c in D.TEXT_FIELDS],
-        D.typed_payments(_doc_field("pagamentos")).alias("pagamentos"),
+        _doc_field("pagamentos").alias("_raw_payments"),
     )
+    typed = with_computed_once(docs, D.typed_payments(F.col("_raw_payments")), "pagamentos")
+    return typed.drop("_raw_payments")
 
 
 def read_contract_documents(listing: DataFrame, prefix: str = LANDING_PREFIX) -> DataFrame:
@@ -132,25 +134,30 @@ def label_contracts(contracts: DataFrame, as_of=None) -> DataFrame:
 
     ``contracts`` has ``malformed``, the text fields and typed
     ``pagamentos`` (see ``documents.typed_payments``), plus any key
-    columns.  Adds ``outcome``, the kept payments and the last kept date
-    text.  The rules run in one projection per contract; nothing shuffles.
+    columns.  Adds ``outcome``, the kept payments (``kept``), their
+    ordered double total (``total``) and the last kept date text
+    (``last_text``).  The payments are scanned once per contract; each
+    intermediate array is computed once (see ``with_computed_once``) so
+    the optimizer cannot copy the array work into every later use.
+    Nothing shuffles.
     """
-    kept = D.kept_payments(F.col("pagamentos"))
-    staged = contracts.select("*", kept.alias("kept")).select(
-        "*",
-        D.first_failure(F.col("kept")).alias("failure"),
-        D.last_payment_date_text(F.col("kept")).alias("last_text"),
-    )
-    last = parse_year_day_month(date_text(F.col("last_text")))
+    c = with_computed_once(contracts, D.kept_payments(F.col("pagamentos")), "kept")
+    c = with_computed_once(c, D.scan_payments(F.col("kept")), "_scan")
+    last = parse_year_day_month(date_text(F.col("_scan.last_text")))
     out = (
         F.when(F.col("malformed") | F.col("pagamentos").isNull(), F.lit("malformed"))
-        .when(F.col("failure").isNotNull(), F.col("failure"))
+        .when(F.col("_scan.failure").isNotNull(), F.col("_scan.failure"))
         .when(F.size("kept") == 0, F.lit("no_payments"))
         .when(last.isNull(), F.lit("bad_date"))
         .when(last == as_of_column(as_of), F.lit("date_excluded"))
         .otherwise(F.lit("scored"))
     )
-    return staged.select("*", out.alias("outcome")).drop("failure")
+    return c.select(
+        "*",
+        out.alias("outcome"),
+        F.col("_scan.total").alias("total"),
+        F.col("_scan.last_text").alias("last_text"),
+    ).drop("_scan")
 
 
 def labelled(listing: DataFrame, as_of=None, prefix: str = LANDING_PREFIX) -> DataFrame:
@@ -177,7 +184,7 @@ def score_records(labels: DataFrame, keys: tuple[str, ...] = ("doc_path",)) -> D
         F.lit(SCORE_POINTS).alias("pontuacao"),
         F.col("last_text").alias("data_pgto_ultima_parcela"),
         F.lit(GOOD_STANDING).alias("adimplente"),
-        plain_double_text(D.amount_sum(F.col("kept"))).alias("valor_pago"),
+        plain_double_text(F.col("total")).alias("valor_pago"),
         F.lit("").alias("df1"),
     )
 

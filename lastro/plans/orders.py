@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastro.functions.documents import EARLY_SETTLEMENT
+from lastro.operators.columns import with_computed_once
 from lastro.plans.contracts import label_contracts, score_records
 
 ORDER_AS_OF = "2001-07-26"
@@ -42,6 +43,10 @@ def order_contracts(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
         ),
     )
     o = orders.join(lines, orders["o_orderkey"] == lines["l_orderkey"], "left")
+    empty = F.array().cast(
+        "array<struct<codigo_pagamento:string,valor_pagamento:string,data_pagamento:string,flag_false:boolean>>"
+    )
+    o = with_computed_once(o, F.coalesce(payments, empty), "pagamentos")
     return o.select(
         "o_orderkey",
         F.lit(False).alias("malformed"),
@@ -50,7 +55,7 @@ def order_contracts(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
         F.date_format("o_orderdate", "yyyy-MM-dd").alias("data_contratacao"),
         F.date_format(F.date_add(F.col("o_orderdate").cast("date"), 365), "yyyy-MM-dd").alias("data_vencimento"),
         F.coalesce(F.col("n_lines"), F.lit(0)).cast("string").alias("quantidade_parcelas_pagas"),
-        F.coalesce(payments, F.array().cast("array<struct<codigo_pagamento:string,valor_pagamento:string,data_pagamento:string,flag_false:boolean>>")).alias("pagamentos"),
+        "pagamentos",
     )
 
 

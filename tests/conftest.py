@@ -10,14 +10,10 @@ import datetime as dt
 import decimal
 import math
 import os
-import sys
 import tempfile
 
 import pytest
-
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from pyspark.sql import SparkSession  # noqa: E402
+from pyspark.sql import SparkSession
 
 
 @pytest.fixture(scope="session")
@@ -97,7 +93,9 @@ def rows_of(df):
 
 def assert_same_rows(actual_rows, expected_rows):
     """Multiset equality after normalising numbers and timestamps."""
-    key = lambda r: tuple((x is None, str(x)) for x in r)
+    def key(r):
+        return tuple((x is None, str(x)) for x in r)
+
     a = sorted(actual_rows, key=key)
     e = sorted([tuple(_norm(v) for v in r) for r in expected_rows], key=key)
     assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
