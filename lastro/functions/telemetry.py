@@ -128,6 +128,33 @@ def decoded_fields(raw: Column) -> list[Column]:
     return [CONVERT[k](raw[n]).cast(SPARK_TYPES[k]).alias(n) for n, k in PAYLOAD_FIELDS]
 
 
+# Typed parse for the common case: numbers, the timestamp object and the
+# waveform are read with their column types (any JSON type mismatch marks the
+# corrupt-record column), text fields as VARIANT so non-text values can be
+# told apart.  Quoted special numbers ("NaN", "Infinity", ...) are accepted
+# by the typed reader, so messages holding them take the exact path.
+FAST_SCHEMA = T.StructType(
+    [T.StructField(n, T.VariantType() if k == "string" else SPARK_TYPES[k]) for n, k in PAYLOAD_FIELDS]
+    + [T.StructField(CORRUPT, T.StringType())]
+)
+QUOTED_SPECIAL = r'"[+-]?(NaN|Infinity|INF)"'
+
+
+def parse_fast(value: Column) -> Column:
+    """Typed parse of a message value under ``FAST_SCHEMA``."""
+    return F.from_json(value, FAST_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
+
+
+def fast_is_exact(value: Column, fast: Column) -> Column:
+    """True when the typed parse already gives the exact decoded values:
+    no field had an unexpected JSON type and no quoted special number."""
+    return fast.isNotNull() & fast[CORRUPT].isNull() & ~F.coalesce(value.rlike(QUOTED_SPECIAL), F.lit(False))
+
+
+def fast_fields(fast: Column) -> list[Column]:
+    return [(_as_text(fast[n]) if k == "string" else fast[n]).cast(SPARK_TYPES[k]).alias(n) for n, k in PAYLOAD_FIELDS]
+
+
 def is_decodable(value: Column, raw: Column) -> Column:
     """The value is one JSON object."""
     return value.isNotNull() & raw.isNotNull() & raw[CORRUPT].isNull()

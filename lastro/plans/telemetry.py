@@ -26,19 +26,37 @@ def with_raw(messages: DataFrame) -> DataFrame:
     return with_computed_once(messages, TM.parse_raw(F.col("value")), "raw")
 
 
-def _decoded(raw: DataFrame) -> list:
-    return TM.decoded_fields(F.col("raw"))
+def with_payload(messages: DataFrame) -> DataFrame:
+    """Messages with the decoded payload struct in ``p``.
+
+    Most messages are decoded by one typed parse.  Only a message whose
+    typed parse reports a JSON type mismatch (or holds quoted special
+    numbers) is parsed again with every field as VARIANT and decoded field
+    by field.  Each step is computed once per row.
+    """
+    fast = with_computed_once(messages, TM.parse_fast(F.col("value")), "_fast")
+    flagged = with_computed_once(fast, TM.fast_is_exact(F.col("value"), F.col("_fast")), "_exact")
+    raw = with_computed_once(flagged, F.when(~F.col("_exact"), TM.parse_raw(F.col("value"))), "_raw")
+    payload = F.when(
+        F.col("_exact"), F.struct(*TM.fast_fields(F.col("_fast")), F.lit(True).alias("_decodable"))
+    ).otherwise(
+        F.struct(*TM.decoded_fields(F.col("_raw")), TM.is_decodable(F.col("value"), F.col("_raw")).alias("_decodable"))
+    )
+    out = with_computed_once(raw, payload, "p")
+    return out.drop("_fast", "_exact", "_raw")
 
 
 def decode_telemetry(messages: DataFrame) -> DataFrame:
     """The eighteen typed payload columns of every message."""
-    return with_raw(messages).select(*_decoded(messages))
+    return with_payload(messages).select(*[F.col("p")[n].alias(n) for n in TM.PAYLOAD_NAMES])
 
 
 def decoded_with_position(messages: DataFrame, extra: list[str] = ()) -> DataFrame:
     """Decodable messages with their position, arrival and payload."""
-    r = with_raw(messages)
-    return r.where(TM.is_decodable(F.col("value"), F.col("raw"))).select(*POSITION, "received_at", *extra, *_decoded(r))
+    r = with_payload(messages)
+    return r.where(F.col("p._decodable")).select(
+        *POSITION, "received_at", *extra, *[F.col("p")[n].alias(n) for n in TM.PAYLOAD_NAMES]
+    )
 
 
 def quarantine_telemetry(messages: DataFrame) -> DataFrame:
@@ -207,8 +225,7 @@ def telemetry_signal_quantiles(messages: DataFrame, accuracy: int = 10_000) -> D
 
 def archive_rows(messages: DataFrame) -> DataFrame:
     """Decoded messages with position and UTC event day."""
-    r = with_raw(messages)
-    decoded = r.select(*POSITION, *_decoded(r))
+    decoded = with_payload(messages).select(*POSITION, *[F.col("p")[n].alias(n) for n in TM.PAYLOAD_NAMES])
     day = F.date_from_unix_date(F.floor(_event_ms() / MS_PER_DAY).cast("int"))
     return decoded.withColumn("event_date", day)
 
