@@ -98,9 +98,19 @@ def dedupe_telemetry(messages: DataFrame) -> DataFrame:
     return first.select("_id", "m.msg_partition", "m.msg_offset", "m.received_at", "m.value")
 
 
-def deduped_decoded(messages: DataFrame) -> DataFrame:
-    """Decoded payloads of the first delivery of each ``_id``."""
-    return decode_telemetry(dedupe_telemetry(messages).select("value"))
+def deduped_decoded(messages: DataFrame, columns: list[str] = TM.PAYLOAD_NAMES) -> DataFrame:
+    """Decoded payload ``columns`` of the first delivery of each ``_id``.
+
+    Messages are decoded once; the first delivery per ``_id`` is chosen with
+    ``min_by`` (partially aggregated), carrying only the needed decoded
+    fields through the shuffle instead of the raw text.
+    """
+    d = decoded_with_position(messages).where(F.col("_id").isNotNull())
+    keep = [c for c in columns if c != "_id"]
+    first = d.groupBy("_id").agg(
+        F.min_by(F.struct(*keep), F.struct("received_at", *POSITION)).alias("m")
+    )
+    return first.select("_id", *[F.col("m")[c].alias(c) for c in keep])
 
 
 def _event_ms() -> F.Column:
@@ -130,7 +140,9 @@ def telemetry_hourly_stats(messages: DataFrame) -> DataFrame:
     """Per serial and event hour (UTC): messages and T3 / pT statistics,
     ignoring NULL and NaN readings.  Each message counts in its event
     hour however late it arrived."""
-    d = deduped_decoded(messages).where(F.col("SNR").isNotNull() & _event_ms().isNotNull())
+    d = deduped_decoded(messages, ["SNR", "Timestamp", "T3", "pT"]).where(
+        F.col("SNR").isNotNull() & _event_ms().isNotNull()
+    )
     hour = F.timestamp_millis(F.floor(_event_ms() / MS_PER_HOUR) * MS_PER_HOUR)
     return d.groupBy("SNR", hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("n_messages"),
@@ -162,7 +174,7 @@ def telemetry_state_changes(messages: DataFrame) -> DataFrame:
     parallel per (serial, day), and each day hands its first and last state
     to a second, tiny pass that adds the changes across day boundaries.
     """
-    d = deduped_decoded(messages).where(
+    d = deduped_decoded(messages, ["_id", "SNR", "Timestamp", "State"]).where(
         F.col("SNR").isNotNull() & _event_ms().isNotNull() & F.col("State").isNotNull()
     ).select("SNR", _event_ms().alias("ms"), "_id", "State", F.floor(_event_ms() / MS_PER_DAY).alias("day"))
     in_day = Window.partitionBy("SNR", "day").orderBy("ms", "_id")
