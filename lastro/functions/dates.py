@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 
 def _ymd(y: Column, m: Column, d: Column) -> Column:
-    ok = y.between(1, 9999) & m.between(1, 12) & d.between(1, 31)
-    text = F.format_string("%04d-%02d-%02d", y, m, d)
-    return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
+    """The date y-m-d, or NULL when no such day exists (30 February).
+
+    Validity is checked with arithmetic (month length from ``last_day``)
+    before ``make_date`` runs, so no text is formatted or parsed.
+    """
+    ok = y.between(1, 9999) & m.between(1, 12) & (d >= 1)
+    month_start = F.when(ok, F.make_date(y, m, F.lit(1)))
+    fits = ok & (d <= F.dayofmonth(F.last_day(month_start)))
+    return F.when(fits, F.make_date(y, m, d))
 
 
 def _int_part(parts: Column, i: int) -> Column:
@@ -35,7 +41,11 @@ def parse_year_day_month(c: Column) -> Column:
 
 def parse_iso_date(c: Column) -> Column:
     """Strict ``yyyy-MM-dd``; invalid days (``2021-02-30``) give NULL."""
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
+    iso = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    y = F.substring(c, 1, 4).try_cast("int")
+    m = F.substring(c, 6, 2).try_cast("int")
+    d = F.substring(c, 9, 2).try_cast("int")
+    return F.when(iso, _ymd(y, m, d))
 
 
 def parse_slip_date(c: Column) -> Column:
