@@ -1,20 +1,20 @@
 """Contract files as a stream: scoring and paced publishing.
 
-The source is a folder of landing-listing files (rows of ``doc_path``,
-``modified_at``, ``size_bytes``, ``body``); new files are picked up in
-modification order.  Progress lives in the checkpoint, so a restarted
-query resumes where it stopped.
+The source is either a landing folder of contract files (read with the
+``binaryFile`` source) or a folder of landing-listing deliveries (Parquet
+rows of ``doc_path``, ``modified_at``, ``size_bytes``, ``body``); new files
+are picked up oldest first.  Progress lives in the checkpoint, so a
+restarted query resumes where it stopped.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lastro.plans import contracts as C
+from lastro.sources.landing import landing_stream
 
 LISTING_SCHEMA = T.StructType(
     [
@@ -28,7 +28,15 @@ LISTING_SCHEMA = T.StructType(
 BATCH = "batch="
 
 
-def listing_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
+def listing_stream(spark: SparkSession, source: str, max_files: int | None = None, source_kind: str = "listing") -> DataFrame:
+    """New landed files as a stream of listing rows.
+
+    ``source_kind="listing"`` reads Parquet files of listing rows (one
+    delivery per file); ``source_kind="files"`` reads a landing folder of
+    the contract files themselves.
+    """
+    if source_kind == "files":
+        return landing_stream(spark, source, max_files)
     reader = spark.readStream.schema(LISTING_SCHEMA).format("parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -50,6 +58,7 @@ def score_contracts_stream(
     checkpoint: str,
     as_of=None,
     max_files: int | None = None,
+    source_kind: str = "listing",
 ) -> None:
     """Score newly landed files until the source is drained.
 
@@ -72,7 +81,7 @@ def score_contracts_stream(
             labels.unpersist()
 
     q = (
-        listing_stream(spark, source, max_files)
+        listing_stream(spark, source, max_files, source_kind)
         .writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -96,6 +105,7 @@ def paced_publish_scores(
     interval: str = "1 second",
     sink_format: str = "kafka",
     sink_options: dict | None = None,
+    source_kind: str = "listing",
 ) -> None:
     """Publish score messages as a paced stream and stop once drained.
 
@@ -106,7 +116,7 @@ def paced_publish_scores(
     (a file format, for instance) can stand in.
     """
     run_date = _fixed_as_of(spark, as_of)
-    scores = C.score_contracts(listing_stream(spark, source, max_files), run_date)
+    scores = C.score_contracts(listing_stream(spark, source, max_files, source_kind), run_date)
     messages = C.score_messages(scores, topic, "dict")
     w = messages.writeStream.format(sink_format).option("checkpointLocation", checkpoint)
     for k, v in (sink_options or {}).items():
@@ -116,7 +126,3 @@ def paced_publish_scores(
         q.processAllAvailable()
     finally:
         q.stop()
-
-
-def as_of_today() -> str:
-    return _dt.date.today().isoformat()

@@ -45,3 +45,29 @@ def test_view_replaces_older_one(spark):
     catalog.register_view(a, "v_test")
     catalog.register_view(b, "v_test")
     assert spark.sql("SELECT count(*) AS n FROM v_test").first().n == 2
+
+
+def test_landing_folder_stream_scores_each_file_once(spark, scratch):
+    from lastro.streaming import contracts as SC
+
+    # made-up contract files arriving in two deliveries
+    root = os.path.join(scratch, "bucket")
+    folder = os.path.join(root, "landing", "contratos")
+    os.makedirs(folder)
+
+    def deliver(names):
+        for i, name in enumerate(names):
+            body = '{"numero_contrato": %d, "cnpj_empresa": "%d", "pagamentos": [{"codigo_pagamento": "PARCELA", ' \
+                   '"valor_pagamento": "%d.5", "data_pagamento": "2022-10-01", "e_pagamento_nao_pactuado": "false"}]}' % (i, i, i)
+            with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+                f.write(body)
+
+    sink, quar, ckpt = (os.path.join(scratch, n) for n in ("sink", "quar", "ckpt"))
+    deliver(["a.json", "b.json", "note.txt"])
+    SC.score_contracts_stream(spark, root, sink, quar, ckpt, as_of="2022-03-25", max_files=1, source_kind="files")
+    deliver(["c.json"])
+    SC.score_contracts_stream(spark, root, sink, quar, ckpt, as_of="2022-03-25", max_files=1, source_kind="files")
+    got = SC.read_batches(spark, sink, C.SCORE_COLUMNS)
+    want = C.score_contracts(read_landing_folder(spark, root), "2022-03-25")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert got.count() == 3
