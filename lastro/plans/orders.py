@@ -82,7 +82,7 @@ agg AS (
          bool_or(l_extendedprice IS NULL) AS bad_amount,
          bool_or(coalesce(l_discount > 0.085, false)) AS not_agreed,
          list_reduce(list(CAST(CAST(l_extendedprice AS DECIMAL(18,2)) AS DOUBLE) ORDER BY pos), lambda a, b: a + b) AS total,
-         arg_max(l_shipdate, pos) AS last_ship
+         arg_max_null(l_shipdate, pos) AS last_ship
   FROM kept GROUP BY 1)
 SELECT o.o_orderkey,
        coalesce(lpad(CAST(o.o_custkey AS VARCHAR), 14, '0'), 'None') AS cnpj,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from lastro import jobs
@@ -33,10 +35,12 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, sf001, name, job, sql):
-    df = job(spark, sf001)
-    cols, expected = duck(sf001, sql)
+def test_job_matches_reference_sql(spark, data_root, which, name, job, sql):
+    folder = os.path.join(data_root, which)
+    df = job(spark, folder)
+    cols, expected = duck(folder, sql)
     assert df.columns == cols
     assert_same_rows(rows_of(df), expected)
 
