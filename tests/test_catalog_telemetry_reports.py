@@ -19,6 +19,13 @@ from tests.test_holders_messages import _cnpj_ok
 from tests.test_telemetry import brute_decode, brute_reason
 
 
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf001(request, data_root):
+    """Run these checks on the regular and on the odd (dirty) tables."""
+    return os.path.join(data_root, request.param)
+
+
 def _iso(text):
     if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
         return None

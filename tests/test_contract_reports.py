@@ -64,9 +64,14 @@ def _cents(text):
     return decimal.Decimal(text.strip(" ")).quantize(CENT, rounding=decimal.ROUND_HALF_UP)
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def files(spark, sf001):
-    listing = spark.read.parquet(os.path.join(sf001, "contract_documents.parquet")).collect()
+def files(spark, folder):
+    listing = spark.read.parquet(os.path.join(folder, "contract_documents.parquet")).collect()
     out = []
     for r in listing:
         if selected(r.doc_path):
@@ -92,7 +97,7 @@ def _lines(path, d):
         yield (path, i, d["numero_contrato"], d["cnpj_empresa"], code, _cents(valor), data, _ydm(data), flag)
 
 
-def test_read_contract_documents(spark, sf001, files):
+def test_read_contract_documents(spark, folder, files):
     expected = []
     for path, _, d, _ in files:
         if d["malformed"]:
@@ -101,21 +106,21 @@ def test_read_contract_documents(spark, sf001, files):
             expected.append((path, False, d["numero_contrato"], d["cnpj_empresa"], d["valor_operacao"], d["data_contratacao"],
                              d["data_vencimento"], d["quantidade_parcelas_pagas"],
                              None if d["pagamentos"] is None else tuple(tuple(p) for p in d["pagamentos"])))
-    assert_same_rows(rows_of(jobs.read_contract_documents(spark, sf001)), expected)
+    assert_same_rows(rows_of(jobs.read_contract_documents(spark, folder)), expected)
 
 
-def test_contract_payment_lines(spark, sf001, files):
+def test_contract_payment_lines(spark, folder, files):
     expected = [line for path, _, d, _ in files if not d["malformed"] for line in _lines(path, d)]
-    assert_same_rows(rows_of(jobs.contract_payment_lines(spark, sf001)), expected)
+    assert_same_rows(rows_of(jobs.contract_payment_lines(spark, folder)), expected)
 
 
-def test_latest_contract_documents(spark, sf001, files):
+def test_latest_contract_documents(spark, folder, files):
     best, count = _latest(files)
     expected = [(n, p, m, count[n]) for n, (p, m, _) in best.items()]
-    assert_same_rows(rows_of(jobs.latest_contract_documents(spark, sf001)), expected)
+    assert_same_rows(rows_of(jobs.latest_contract_documents(spark, folder)), expected)
 
 
-def test_latest_file_reports(spark, sf001, files):
+def test_latest_file_reports(spark, folder, files):
     best, _ = _latest(files)
     lines = [line for n, (p, _, d) in best.items() for line in _lines(p, d)]
     early = defaultdict(lambda: [set(), 0, decimal.Decimal(0)])
@@ -135,17 +140,17 @@ def test_latest_file_reports(spark, sf001, files):
             m[0] += 1
             m[1] += code == EARLY
             m[2] += valor or 0
-    assert_same_rows(rows_of(jobs.early_settlement_summary(spark, sf001)),
+    assert_same_rows(rows_of(jobs.early_settlement_summary(spark, folder)),
                      [(c, len(v[0]), v[1], v[2]) for c, v in early.items()])
-    assert_same_rows(rows_of(jobs.payment_punctuality(spark, sf001)),
+    assert_same_rows(rows_of(jobs.payment_punctuality(spark, folder)),
                      [(n, k, b, b / k) for n, (k, b) in punct.items()])
-    assert_same_rows(rows_of(jobs.monthly_payment_volume(spark, sf001)),
+    assert_same_rows(rows_of(jobs.monthly_payment_volume(spark, folder)),
                      [(m, v[0], v[1], v[2]) for m, v in month.items()])
 
 
-def test_document_catalog_reconciliation(spark, sf001, files):
+def test_document_catalog_reconciliation(spark, folder, files):
     best, _ = _latest(files)
-    cols, cur = duck(sf001, catalog.CURRENT_CONTRACTS_SQL)
+    cols, cur = duck(folder, catalog.CURRENT_CONTRACTS_SQL)
     cat = {r[0]: dict(zip(cols, r)) for r in cur}
 
     def digits(t):
@@ -161,10 +166,10 @@ def test_document_catalog_reconciliation(spark, sf001, files):
             expected.append((n, True, True, bool(cm), v is not None and v == cat[n]["valor_operacao"]))
         else:
             expected.append((n, n in best, n in cat, None, None))
-    assert_same_rows(rows_of(jobs.document_catalog_reconciliation(spark, sf001)), expected)
+    assert_same_rows(rows_of(jobs.document_catalog_reconciliation(spark, folder)), expected)
 
 
-def test_company_score_summary(spark, sf001, files):
+def test_company_score_summary(spark, folder, files):
     import datetime as dt
 
     today = dt.date.today()
@@ -175,4 +180,4 @@ def test_company_score_summary(spark, sf001, files):
             a = agg[fields["cnpj"]]
             a[0] += 1
             a[1] += float(fields["valor_pago"])
-    assert_same_rows(rows_of(jobs.company_score_summary(spark, sf001)), [(c, n, t) for c, (n, t) in agg.items()])
+    assert_same_rows(rows_of(jobs.company_score_summary(spark, folder)), [(c, n, t) for c, (n, t) in agg.items()])

@@ -8,6 +8,7 @@ import os
 import re
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from lastro import jobs
@@ -18,6 +19,13 @@ from tests.test_contract_reports import _latest, _lines, brute_document
 from tests.test_contracts import EARLY, brute_label, selected
 
 
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf001(request, data_root):
+    """Run these checks on the regular and on the odd (dirty) tables."""
+    return os.path.join(data_root, request.param)
+
+
 def _digits(t):
     return None if t is None else re.sub(r"[^0-9]", "", t)
 
