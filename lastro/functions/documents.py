@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lastro.functions.amounts import dot_decimal_double, is_dot_decimal
-from lastro.functions.dates import date_text, parse_year_day_month
 
 EARLY_SETTLEMENT = "LIQUIDACAO ANTECIPADA"
 CORRUPT = "_corrupt_record"
@@ -104,25 +103,14 @@ def kept_payments(pagamentos: Column) -> Column:
     return F.filter(pagamentos, lambda p: ~p["codigo_pagamento"].eqNullSafe(EARLY_SETTLEMENT))
 
 
-def first_failure(kept: Column) -> Column:
-    """Scan kept (typed) payments in order and stop at the first failure:
-    an amount that is not a dot-decimal number gives ``bad_amount``;
-    otherwise a flag other than the text ``false`` gives ``not_agreed``.
-    NULL if none fails."""
-
-    def step(acc: Column, p: Column) -> Column:
-        failure = F.when(~is_dot_decimal(p["valor_pagamento"]), F.lit("bad_amount")).when(
-            ~F.coalesce(p["flag_false"], F.lit(False)), F.lit("not_agreed")
-        )
-        return F.coalesce(acc, failure)
-
-    return F.aggregate(kept, F.lit(None).cast("string"), step)
-
 
 def scan_payments(kept: Column) -> Column:
     """One left-to-right pass over the kept (typed) payments giving
-    ``failure`` (as :func:`first_failure`), ``total`` (amounts added as
-    doubles in order) and ``last_text`` (date text of the last payment)."""
+    ``failure`` (the first failing payment decides: an amount that is not
+    a dot-decimal number gives ``bad_amount``, else a flag other than the
+    text ``false`` gives ``not_agreed``; NULL if none fails), ``total``
+    (amounts added as doubles in order) and ``last_text`` (date text of the
+    last payment)."""
     init = F.struct(
         F.lit(None).cast("string").alias("failure"),
         F.lit(0.0).alias("total"),
@@ -142,10 +130,6 @@ def scan_payments(kept: Column) -> Column:
     return F.aggregate(kept, init, step)
 
 
-def amount_sum(kept: Column) -> Column:
-    """Kept amounts added as doubles, left to right."""
-    return F.aggregate(kept, F.lit(0.0), lambda acc, p: acc + dot_decimal_double(p["valor_pagamento"]))
-
 
 def last_payment_date_text(kept: Column) -> Column:
     """Raw date text of the last kept payment (by position, not by date)."""
