@@ -98,20 +98,27 @@ def typed_payments(pagamentos: Column) -> Column:
     )
 
 
+def is_early_settlement(p: Column) -> Column:
+    """An early settlement is coded exactly ``LIQUIDACAO ANTECIPADA``; a
+    NULL code is an ordinary payment."""
+    return p["codigo_pagamento"].eqNullSafe(EARLY_SETTLEMENT)
+
+
 def kept_payments(pagamentos: Column) -> Column:
     """Payments in order, without early settlements.  A NULL code is kept."""
-    return F.filter(pagamentos, lambda p: ~p["codigo_pagamento"].eqNullSafe(EARLY_SETTLEMENT))
+    return F.filter(pagamentos, lambda p: ~is_early_settlement(p))
 
 
-
-def scan_payments(kept: Column) -> Column:
-    """One left-to-right pass over the kept (typed) payments giving
-    ``failure`` (the first failing payment decides: an amount that is not
-    a dot-decimal number gives ``bad_amount``, else a flag other than the
-    text ``false`` gives ``not_agreed``; NULL if none fails), ``total``
-    (amounts added as doubles in order) and ``last_text`` (date text of the
-    last payment)."""
+def scan_payments(pagamentos: Column) -> Column:
+    """One left-to-right pass over the (typed) payments, skipping early
+    settlements, giving ``n_kept`` (payments kept), ``failure`` (the first
+    failing kept payment decides: an amount that is not a dot-decimal
+    number gives ``bad_amount``, else a flag other than the text ``false``
+    gives ``not_agreed``; NULL if none fails), ``total`` (kept amounts added
+    as doubles in order) and ``last_text`` (date text of the last kept
+    payment)."""
     init = F.struct(
+        F.lit(0).alias("n_kept"),
         F.lit(None).cast("string").alias("failure"),
         F.lit(0.0).alias("total"),
         F.lit(None).cast("string").alias("last_text"),
@@ -121,14 +128,15 @@ def scan_payments(kept: Column) -> Column:
         failure = F.when(~is_dot_decimal(p["valor_pagamento"]), F.lit("bad_amount")).when(
             ~F.coalesce(p["flag_false"], F.lit(False)), F.lit("not_agreed")
         )
-        return F.struct(
+        kept = F.struct(
+            (acc["n_kept"] + 1).alias("n_kept"),
             F.coalesce(acc["failure"], failure).alias("failure"),
             (acc["total"] + dot_decimal_double(p["valor_pagamento"])).alias("total"),
             p["data_pagamento"].alias("last_text"),
         )
+        return F.when(is_early_settlement(p), acc).otherwise(kept)
 
-    return F.aggregate(kept, init, step)
-
+    return F.aggregate(pagamentos, init, step)
 
 
 def last_payment_date_text(kept: Column) -> Column:

@@ -134,20 +134,18 @@ def label_contracts(contracts: DataFrame, as_of=None) -> DataFrame:
 
     ``contracts`` has ``malformed``, the text fields and typed
     ``pagamentos`` (see ``documents.typed_payments``), plus any key
-    columns.  Adds ``outcome``, the kept payments (``kept``), their
-    ordered double total (``total``) and the last kept date text
-    (``last_text``).  The payments are scanned once per contract; each
-    intermediate array is computed once (see ``with_computed_once``) so
-    the optimizer cannot copy the array work into every later use.
-    Nothing shuffles.
+    columns.  Adds ``outcome``, the ordered double total of the kept
+    payments (``total``) and the last kept date text (``last_text``).
+    The payments are scanned once per contract, and the scan is computed
+    once (see ``with_computed_once``) so the optimizer cannot copy the
+    array work into every later use.  Nothing shuffles.
     """
-    c = with_computed_once(contracts, D.kept_payments(F.col("pagamentos")), "kept")
-    c = with_computed_once(c, D.scan_payments(F.col("kept")), "_scan")
+    c = with_computed_once(contracts, D.scan_payments(F.col("pagamentos")), "_scan")
     last = parse_year_day_month(date_text(F.col("_scan.last_text")))
     out = (
         F.when(F.col("malformed") | F.col("pagamentos").isNull(), F.lit("malformed"))
         .when(F.col("_scan.failure").isNotNull(), F.col("_scan.failure"))
-        .when(F.size("kept") == 0, F.lit("no_payments"))
+        .when(F.col("_scan.n_kept") == 0, F.lit("no_payments"))
         .when(last.isNull(), F.lit("bad_date"))
         .when(last == as_of_column(as_of), F.lit("date_excluded"))
         .otherwise(F.lit("scored"))
