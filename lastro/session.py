@@ -16,7 +16,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     (``DataFrame.checkpoint``) or need scratch space write below it, so the
     data survives the loss of any executor.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; point it at a shared folder "
@@ -35,3 +35,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+# Settings these jobs are written for on a large cluster: adaptive
+# execution re-plans joins and partition counts from run-time sizes and
+# splits skewed join partitions; scans read large splits.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_recommended_conf(spark: SparkSession) -> None:
+    """Set ``RECOMMENDED_CONF`` on a session (runtime SQL settings only)."""
+    for key, value in RECOMMENDED_CONF.items():
+        spark.conf.set(key, value)
