@@ -40,9 +40,9 @@ def _text(name: str, null_text: str | None):
 def build_bonus_records(contracts: DataFrame, swap_code_and_name: bool = True, null_text: str | None = None) -> DataFrame:
     """One nested bonus record per flat contract row.
 
-    The original job fills the bonus *code* from the product name and the
-    *name* from the product code; ``swap_code_and_name=False`` uncrosses
-    them.  Every leaf is text; ``null_text`` (e.g. ``"None"``) replaces
+    By default the bonus *code* is filled from the product name and the
+    *name* from the product code, the layout existing consumers read;
+    ``swap_code_and_name=False`` uncrosses them.  Every leaf is text; ``null_text`` (e.g. ``"None"``) replaces
     missing values if consumers expect a placeholder.  The result is
     conformed to ``BONUS_RECORD_SCHEMA`` by name at every depth.
     """

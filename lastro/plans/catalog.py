@@ -275,7 +275,7 @@ def query_catalog(spark: SparkSession, table: str, view: str = "contracts", sql:
     return spark.sql(sql or f"SELECT * FROM {view}")
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------------------------- SQL statements
 # Plain-SQL statements of what the catalog reports return (DuckDB dialect,
 # tables registered under their own names); the tests compare each job
 # with its statement.

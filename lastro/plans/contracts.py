@@ -348,7 +348,7 @@ def delimited_lines(scores: DataFrame, sep: str = ",") -> DataFrame:
     return scores.select("doc_path", F.concat_ws(sep, *fields).alias("line"))
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------------------------- SQL statements
 # Plain-SQL statement of the file selection (DuckDB dialect).
 
 CONTRACT_FILE_MANIFEST_SQL = """

@@ -70,7 +70,7 @@ def holder_groups(holders: DataFrame) -> DataFrame:
     )
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------------------------- SQL statements
 # Plain-SQL statements of the holder reports (DuckDB dialect).
 
 CURRENT_HOLDERS_SQL = r"""

@@ -65,7 +65,7 @@ def score_order_contracts(orders: DataFrame, lineitem: DataFrame, as_of: str = O
     return score_records(labels.where(F.col("outcome") == "scored"), keys=("o_orderkey",))
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------------------------- SQL statements
 # The scoring rules restated relationally over orders and line items
 # (DuckDB dialect): grouping with bool_or, an ordered double sum and the
 # position-last ship date instead of array expressions.

@@ -1,4 +1,4 @@
-"""Each job against its plain-SQL statement, run by DuckDB over sf0.01."""
+"""Each job against its plain-SQL statement, run by DuckDB over sf0.01 and the odd tables."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ CASES = [
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, which, name, job, sql):
+def test_job_matches_sql_statement(spark, data_root, which, name, job, sql):
     folder = os.path.join(data_root, which)
     df = job(spark, folder)
     cols, expected = duck(folder, sql)
