@@ -184,6 +184,7 @@ def test_edge_cases(spark):
 
 def test_early_settlement_never_changes_a_score(spark):
     """Law: adding an early settlement to a file never changes its row."""
+    # made-up payments
     base = [_pay("12.5"), _pay("7.25", data="2022-1-2")]
     variants = [base, [_pay("999", code=EARLY, flag="true")] + base, base + [_pay("1,0", data=None, flag=None, code=EARLY)]]
     rows = [(f"landing/contratos/v{i}.json", dt.datetime(2022, 1, 1), 1, _doc(p)) for i, p in enumerate(variants)]
@@ -196,6 +197,7 @@ def test_early_settlement_never_changes_a_score(spark):
 
 
 def test_file_selection(spark):
+    # made-up file names, including decoys that must not be selected
     names = ["a.json", "b.json.bak", "c.jsonl", "_e.json", "d.txt", "G.JSON", "sub/f.json"]
     rows = [(f"landing/contratos/{n}", dt.datetime(2022, 1, 1), 2, "{}") for n in names] + [
         ("elsewhere/a.json", dt.datetime(2022, 1, 1), 2, "{}")
@@ -224,6 +226,7 @@ def test_plain_double_text_matches_shortest_repr(spark):
 
 
 def test_latest_documents_pick_newest_file(spark):
+    # made-up deliveries: a copy, a redelivery, a broken newer file, no number
     t = dt.datetime
     rows = [
         ("landing/contratos/ct_1.json", t(2022, 1, 1), 1, _doc([_pay()], numero_contrato=1)),

@@ -20,6 +20,7 @@ KEY_SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("v"
 
 
 def _rows(spark, keys):
+    # made-up rows keyed by the given texts
     return spark.createDataFrame([(k, i) for i, k in enumerate(keys)], KEY_SCHEMA)
 
 
