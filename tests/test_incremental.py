@@ -93,7 +93,8 @@ def test_score_stream_equals_batch(spark, data_root, scratch):
 
 @pytest.mark.parametrize("max_files", [3])
 def test_paced_publish_bounds_batches(spark, data_root, scratch, max_files):
-    listing = spark.read.parquet(os.path.join(data_root, "sf0.001", "contract_documents.parquet")).limit(12)
+    full = spark.read.parquet(os.path.join(data_root, "sf0.001", "contract_documents.parquet"))
+    listing = spark.createDataFrame(full.orderBy("doc_path").limit(12).collect(), full.schema)
     src, topic, ckpt = f"{scratch}/src", f"{scratch}/topic", f"{scratch}/ckpt"
     listing.write.option("maxRecordsPerFile", 1).parquet(src)
     SC.paced_publish_scores(spark, src, "scores", ckpt, as_of="2019-12-31", max_files=max_files,
