@@ -367,3 +367,8 @@ def default_risk_model(spark: SparkSession, folder: str, model_path: str | None
 
     out = model_path or scratch_path(spark, "default-risk-model")
     return risk.default_risk_model(_loans(spark, folder), _products(spark, folder), out, seed)
+
+
+def telemetry_gaps(spark: SparkSession, folder: str, min_gap_s: float = 900.0) -> DataFrame:
+    """Event-time gaps above ``min_gap_s`` seconds per serial number."""
+    return telemetry.telemetry_gaps(_telemetry(spark, folder), min_gap_s)

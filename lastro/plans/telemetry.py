@@ -247,3 +247,37 @@ def archive_telemetry_by_day(messages: DataFrame, target: str) -> DataFrame:
     folder's content) and return the folder read back."""
     archive_rows(messages).write.mode("overwrite").partitionBy("event_date").parquet(target)
     return messages.sparkSession.read.parquet(target)
+
+
+def telemetry_gaps(messages: DataFrame, min_gap_s: float = 900.0) -> DataFrame:
+    """Event-time gaps longer than ``min_gap_s`` seconds between consecutive
+    messages of a serial number (first deliveries only), to spot line
+    stoppages.
+
+    Like the state-change count, the ordered scan is cut into UTC days:
+    gaps inside a day come from a window over (serial, day); each day hands
+    its first and last event time to a small second pass that finds the
+    gaps spanning day boundaries.
+    """
+    d = deduped_decoded(messages, ["SNR", "Timestamp"]).where(
+        F.col("SNR").isNotNull() & _event_ms().isNotNull()
+    ).select("SNR", _event_ms().alias("ms"), F.floor(_event_ms() / MS_PER_DAY).alias("day"))
+    limit_ms = F.lit(min_gap_s * 1000.0)
+    in_day = Window.partitionBy("SNR", "day").orderBy("ms")
+    inside = (
+        d.select("SNR", F.lag("ms").over(in_day).alias("start_ms"), F.col("ms").alias("end_ms"))
+        .where((F.col("end_ms") - F.col("start_ms")) > limit_ms)
+    )
+    days = d.groupBy("SNR", "day").agg(F.min("ms").alias("first_ms"), F.max("ms").alias("last_ms"))
+    across = Window.partitionBy("SNR").orderBy("day")
+    boundary = (
+        days.select("SNR", F.lag("last_ms").over(across).alias("start_ms"), F.col("first_ms").alias("end_ms"))
+        .where((F.col("end_ms") - F.col("start_ms")) > limit_ms)
+    )
+    gaps = inside.unionByName(boundary)
+    return gaps.select(
+        "SNR",
+        F.timestamp_millis("start_ms").alias("gap_start"),
+        F.timestamp_millis("end_ms").alias("gap_end"),
+        ((F.col("end_ms") - F.col("start_ms")) / 1000.0).alias("gap_s"),
+    )

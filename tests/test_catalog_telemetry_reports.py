@@ -248,3 +248,27 @@ def test_archive_partitions_by_event_day(spark, sf001):
         expected.append((r.msg_partition, r.msg_offset, *d, day))
     assert_same_rows(rows_of(got), expected)
     assert json.dumps(got.columns[-1]) == '"event_date"'
+
+
+def test_telemetry_gaps(spark, sf001, telemetry_rows):
+    first = {}
+    for r, d in telemetry_rows:
+        if d["_id"] is None:
+            continue
+        k = (r.received_at, r.msg_partition, r.msg_offset)
+        if d["_id"] not in first or k < first[d["_id"]][0]:
+            first[d["_id"]] = (k, d)
+    seqs = defaultdict(list)
+    for _, d in first.values():
+        if d["SNR"] is not None and d["Timestamp"] is not None and d["Timestamp"][0] is not None:
+            seqs[d["SNR"]].append(d["Timestamp"][0])
+    def to_ts(x):
+        return dt.datetime.fromtimestamp(x / 1000, dt.timezone.utc).replace(tzinfo=None)
+
+    expected = []
+    for snr, ms in seqs.items():
+        ms.sort()
+        for a, b in zip(ms, ms[1:]):
+            if b - a > 900_000:
+                expected.append((snr, to_ts(a), to_ts(b), (b - a) / 1000.0))
+    assert_same_rows(rows_of(jobs.telemetry_gaps(spark, sf001)), expected)
