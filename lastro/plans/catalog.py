@@ -195,28 +195,33 @@ def contracts_with_holders(loans: DataFrame, holders: DataFrame) -> DataFrame:
     the borrowing company one of them?
 
     Accounts match on the raw ``conta`` and on the branch read as an
-    integer.  One left join on the account key, then a grouping that keeps
-    the account key in front so the join's partitioning is reused (no
-    second shuffle).  A hot account only fans out to its one or two
-    holder rows; adaptive execution splits skewed join partitions.
+    integer.  Both answers are lookups against de-duplicated key sets
+    (accounts; account and holder id), so each contract meets at most one
+    row and nothing is aggregated afterwards: adaptive execution may split
+    the partition of a hot account freely, or broadcast a small key set.
     """
     cur = current_contracts(loans).select(
         "numero_contrato",
         "agencia_cliente",
         "conta_cliente",
         branch_number(F.col("agencia_cliente")).alias("_ag"),
-        digits_only(F.col("cnpj_empresa")).alias("_company"),
+        digits_only(F.col("cnpj_empresa")).alias("_holder"),
     )
     h = holders.select(
         branch_number(F.col("agencia")).alias("_ag"),
         F.col("conta").alias("conta_cliente"),
         digits_only(F.col("cnpj")).alias("_holder"),
-    ).distinct()
-    joined = cur.join(h.withColumn("_hit", F.lit(True)), ["_ag", "conta_cliente"], "left")
-    return joined.groupBy("_ag", "conta_cliente", "numero_contrato", "agencia_cliente").agg(
-        F.coalesce(F.max("_hit"), F.lit(False)).alias("holder_found"),
-        F.coalesce(F.max(F.col("_holder") == F.col("_company")), F.lit(False)).alias("company_is_holder"),
-    ).select("numero_contrato", "agencia_cliente", "conta_cliente", "holder_found", "company_is_holder")
+    )
+    accounts = h.select("_ag", "conta_cliente").distinct().withColumn("_found", F.lit(True))
+    pairs = h.where(F.col("_holder").isNotNull()).distinct().withColumn("_is_holder", F.lit(True))
+    out = cur.join(accounts, ["_ag", "conta_cliente"], "left").join(pairs, ["_ag", "conta_cliente", "_holder"], "left")
+    return out.select(
+        "numero_contrato",
+        "agencia_cliente",
+        "conta_cliente",
+        F.coalesce(F.col("_found"), F.lit(False)).alias("holder_found"),
+        F.coalesce(F.col("_is_holder"), F.lit(False)).alias("company_is_holder"),
+    )
 
 
 def document_catalog_reconciliation(latest_docs: DataFrame, loans: DataFrame) -> DataFrame:
