@@ -6,6 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _bind(value: Column, fn) -> Column:
+    """Evaluate ``value`` once and hand it to ``fn``.
+
+    A one-element ``transform`` acts as a let binding: ``fn`` may refer to
+    the bound value many times without the expression that produced it
+    (splits, regular expressions, casts) being evaluated again.
+    """
+    return F.element_at(F.transform(F.array(value), fn), 1)
+
+
 def _ymd(y: Column, m: Column, d: Column) -> Column:
     """The date y-m-d, or NULL when no such day exists (30 February).
 
@@ -18,9 +28,12 @@ def _ymd(y: Column, m: Column, d: Column) -> Column:
     return F.when(fits, F.make_date(y, m, d))
 
 
-def _int_part(parts: Column, i: int) -> Column:
-    p = F.trim(F.try_element_at(parts, F.lit(i)))
-    return F.when(p.rlike(r"^[0-9]{1,9}$"), p.try_cast("int"))
+def _ymd_of(ints: Column, y: int, m: int, d: int) -> Column:
+    """The date from an array of three integers (positions given)."""
+    return _bind(ints, lambda a: F.when(a.isNotNull(), _ymd(a[y], a[m], a[d])))
+
+
+THREE_INTEGERS = r"^ *[0-9]{1,9} *- *[0-9]{1,9} *- *[0-9]{1,9} *$"
 
 
 def date_text(c: Column) -> Column:
@@ -34,28 +47,27 @@ def parse_year_day_month(c: Column) -> Column:
     ``2022-5-3`` is 5 March 2022; ISO ``2022-03-25`` does not read, because
     25 is no month.  Anything but three integer parts gives NULL.
     """
-    parts = F.split(c, "-")
-    y, d, m = _int_part(parts, 1), _int_part(parts, 2), _int_part(parts, 3)
-    return F.when(F.size(parts) == 3, _ymd(y, m, d))
+    ints = F.when(c.rlike(THREE_INTEGERS), F.transform(F.split(c, "-"), lambda p: F.trim(p).try_cast("int")))
+    return _ymd_of(ints, 0, 2, 1)
 
 
 def parse_iso_date(c: Column) -> Column:
     """Strict ``yyyy-MM-dd``; invalid days (``2021-02-30``) give NULL."""
-    iso = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    y = F.substring(c, 1, 4).try_cast("int")
-    m = F.substring(c, 6, 2).try_cast("int")
-    d = F.substring(c, 9, 2).try_cast("int")
-    return F.when(iso, _ymd(y, m, d))
+    ints = F.when(
+        c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+        F.array(F.substring(c, 1, 4).try_cast("int"), F.substring(c, 6, 2).try_cast("int"), F.substring(c, 9, 2).try_cast("int")),
+    )
+    return _ymd_of(ints, 0, 1, 2)
 
 
 def parse_slip_date(c: Column) -> Column:
     """Slip due dates: ``d/M/yyyy`` with one- or two-digit day and month,
     or ISO ``yyyy-MM-dd``.  Impossible dates give NULL."""
-    dmy = F.regexp_extract(c, r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", 0) != ""
-    d = F.regexp_extract(c, r"^([0-9]{1,2})/", 1).try_cast("int")
-    m = F.regexp_extract(c, r"^[0-9]{1,2}/([0-9]{1,2})/", 1).try_cast("int")
-    y = F.regexp_extract(c, r"/([0-9]{4})$", 1).try_cast("int")
-    return F.when(dmy, _ymd(y, m, d)).otherwise(parse_iso_date(c))
+    dmy = F.when(
+        c.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),
+        F.transform(F.split(c, "/"), lambda p: p.try_cast("int")),
+    )
+    return F.coalesce(_ymd_of(dmy, 2, 1, 0), parse_iso_date(c))
 
 
 def epoch_millis_to_timestamp(ms: Column) -> Column:
