@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lastro.functions.bind import let
+
 # A plain dot-decimal number, optionally signed, optionally with an exponent
 # (the literal text of a JSON number is always of this form).
 DOT_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -36,11 +38,13 @@ def slip_amount(c: Column) -> Column:
     (``1.234,56``); without one, plain dot-decimal (``333``, ``1234.56``).
     Empty, NULL or other text gives NULL.
     """
-    t = F.trim(c)
-    br = F.regexp_replace(F.regexp_replace(t, r"\.", ""), ",", ".")
-    plain_ok = t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
-    value = (
-        F.when(t.contains(","), F.when(t.rlike(BR_DECIMAL), br.try_cast("decimal(38,10)")))
-        .when(plain_ok, t.try_cast("decimal(38,10)"))
-    )
-    return F.round(value, 2).try_cast("decimal(18,2)")
+
+    def read(t: Column) -> Column:
+        br = F.regexp_replace(F.regexp_replace(t, r"\.", ""), ",", ".")
+        plain_ok = t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
+        value = F.when(t.contains(","), F.when(t.rlike(BR_DECIMAL), br.try_cast("decimal(38,10)"))).when(
+            plain_ok, t.try_cast("decimal(38,10)")
+        )
+        return F.round(value, 2).try_cast("decimal(18,2)")
+
+    return let(F.trim(c), read)

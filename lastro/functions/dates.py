@@ -5,15 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def _bind(value: Column, fn) -> Column:
-    """Evaluate ``value`` once and hand it to ``fn``.
-
-    A one-element ``transform`` acts as a let binding: ``fn`` may refer to
-    the bound value many times without the expression that produced it
-    (splits, regular expressions, casts) being evaluated again.
-    """
-    return F.element_at(F.transform(F.array(value), fn), 1)
+from lastro.functions.bind import let
 
 
 def _ymd(y: Column, m: Column, d: Column) -> Column:
@@ -30,7 +22,7 @@ def _ymd(y: Column, m: Column, d: Column) -> Column:
 
 def _ymd_of(ints: Column, y: int, m: int, d: int) -> Column:
     """The date from an array of three integers (positions given)."""
-    return _bind(ints, lambda a: F.when(a.isNotNull(), _ymd(a[y], a[m], a[d])))
+    return let(ints, lambda a: F.when(a.isNotNull(), _ymd(a[y], a[m], a[d])))
 
 
 THREE_INTEGERS = r"^ *[0-9]{1,9} *- *[0-9]{1,9} *- *[0-9]{1,9} *$"

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+from lastro.functions.bind import let
+
 
 def digits_only(c: Column) -> Column:
     """Keep only the digits 0-9 (tax ids written with dots, slashes,
@@ -57,24 +59,22 @@ def plain_double_text(d: Column) -> Column:
     scientific notation below 1e-3 and from 1e7 on; this moves the point
     back into place with string functions, so it stays in the JVM.
     """
-    s = d.cast("string")
-    mant = F.substring_index(s, "E", 1)
-    exp = F.substring_index(s, "E", -1).cast("int")
-    neg = mant.startswith("-")
-    m = F.regexp_replace(mant, "^-", "")
-    digits = F.concat(F.substring_index(m, ".", 1), F.substring_index(m, ".", -1))
-    pos = exp + F.lit(1)
-    short = F.length(digits) <= pos
-    big_int = F.when(short, F.rpad(digits, pos, "0")).otherwise(digits.substr(F.lit(1), pos))
-    big_frac = F.when(short, F.lit("0")).otherwise(digits.substr(pos + F.lit(1), F.lit(64)))
-    small_frac = F.regexp_replace(
-        F.concat(F.repeat(F.lit("0"), -exp - F.lit(1)), digits), "0+$", ""
-    )
-    plain = F.when(exp >= 0, F.concat(big_int, F.lit("."), big_frac)).otherwise(
-        F.concat(F.lit("0."), small_frac)
-    )
-    plain = F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), plain)
-    return F.when(s.contains("E") & ~s.contains("Infinity"), plain).otherwise(s)
+    def render(s: Column) -> Column:
+        mant = F.substring_index(s, "E", 1)
+        exp = F.substring_index(s, "E", -1).cast("int")
+        neg = mant.startswith("-")
+        m = F.regexp_replace(mant, "^-", "")
+        digits = F.concat(F.substring_index(m, ".", 1), F.substring_index(m, ".", -1))
+        pos = exp + F.lit(1)
+        short = F.length(digits) <= pos
+        big_int = F.when(short, F.rpad(digits, pos, "0")).otherwise(digits.substr(F.lit(1), pos))
+        big_frac = F.when(short, F.lit("0")).otherwise(digits.substr(pos + F.lit(1), F.lit(64)))
+        small_frac = F.regexp_replace(F.concat(F.repeat(F.lit("0"), -exp - F.lit(1)), digits), "0+$", "")
+        plain = F.when(exp >= 0, F.concat(big_int, F.lit("."), big_frac)).otherwise(F.concat(F.lit("0."), small_frac))
+        plain = F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), plain)
+        return F.when(s.contains("E") & ~s.contains("Infinity"), plain).otherwise(s)
+
+    return let(d.cast("string"), render)
 
 
 def python_repr_text(c: Column) -> Column:
