@@ -21,7 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lastro.functions.amounts import dot_decimal_double, is_dot_decimal
+from lastro.functions.amounts import is_dot_decimal
 
 EARLY_SETTLEMENT = "LIQUIDACAO ANTECIPADA"
 CORRUPT = "_corrupt_record"
@@ -131,7 +131,9 @@ def scan_payments(pagamentos: Column) -> Column:
         kept = F.struct(
             (acc["n_kept"] + 1).alias("n_kept"),
             F.coalesce(acc["failure"], failure).alias("failure"),
-            (acc["total"] + dot_decimal_double(p["valor_pagamento"])).alias("total"),
+            # the total is only used when no payment failed, i.e. when every
+            # kept amount is dot-decimal text, so a plain cast suffices
+            (acc["total"] + F.trim(p["valor_pagamento"]).try_cast("double")).alias("total"),
             p["data_pagamento"].alias("last_text"),
         )
         return F.when(is_early_settlement(p), acc).otherwise(kept)

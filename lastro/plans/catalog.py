@@ -155,8 +155,12 @@ def validation_reasons(loans: DataFrame, products: DataFrame) -> DataFrame:
     """Every load with the sorted list of rules it fails (possibly empty)."""
     codes = products.select(F.col("codigo_modalidade").alias("_code"), F.lit(True).alias("_known")).distinct()
     rows = lookup_join(loans.withColumn("_code", _product_code()), codes, "_code", "left")
-    signed = parse_iso_date(F.col("data_contratacao"))
-    due = parse_iso_date(F.col("data_vencimento"))
+    rows = rows.select(
+        "*",
+        parse_iso_date(F.col("data_contratacao")).alias("_signed"),
+        parse_iso_date(F.col("data_vencimento")).alias("_due"),
+    )
+    signed, due = F.col("_signed"), F.col("_due")
     checks = {
         "bad_cnpj": ~valid_cnpj(F.col("cnpj_empresa")),
         "bad_signing_date": signed.isNull(),
