@@ -73,7 +73,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 9)
+        # -0.0 == 0.0; one spelling keeps the row order stable
+        return round(v, 9) + 0.0
     if isinstance(v, decimal.Decimal):
         return decimal.Decimal(v).quantize(decimal.Decimal("0.01")) if v == v else v
     if isinstance(v, dt.datetime):

@@ -62,3 +62,58 @@ def test_random_documents_follow_the_rules(spark, bodies):
     for r in C.score_contracts(listing, AS_OF).collect():
         fields = expected[r.doc_path][2]
         assert r.valor_pago == fields["valor_pago"] and r.cnpj == fields["cnpj"]
+
+
+# Made-up telemetry values: each field drawn from several JSON types.
+ANY_SCALAR = st.one_of(
+    st.integers(-(2**40), 2**40),
+    st.floats(allow_nan=False, allow_infinity=False, width=32),
+    st.text(max_size=5),
+    st.booleans(),
+    st.none(),
+)
+
+
+@st.composite
+def telemetry_value(draw):
+    from lastro.functions import telemetry as TM
+
+    obj = {}
+    for name, kind in TM.PAYLOAD_FIELDS:
+        if draw(st.integers(0, 14)) == 0:
+            continue
+        if kind == "timestamp_object":
+            obj[name] = draw(st.one_of(st.fixed_dictionaries({"$date": ANY_SCALAR}), ANY_SCALAR))
+        elif kind == "double_array":
+            obj[name] = draw(st.one_of(st.lists(st.one_of(st.floats(allow_nan=False, allow_infinity=False), st.integers(-5, 5), st.none()), max_size=5), st.lists(ANY_SCALAR, max_size=3), ANY_SCALAR))
+        else:
+            obj[name] = draw(ANY_SCALAR)
+    if draw(st.booleans()):
+        obj["fw"] = "1.2"
+    text = json.dumps(obj)
+    roll = draw(st.integers(0, 19))
+    if roll == 0:
+        return None
+    if roll == 1:
+        return text[: len(text) // 2]
+    if roll == 2 and '"I1": ' in text:
+        return text.replace('"I1": ', '"I1": NaN, "x": ', 1)
+    return text
+
+
+@settings(
+    max_examples=8,
+    deadline=None,
+    suppress_health_check=[HealthCheck.too_slow, HealthCheck.data_too_large, HealthCheck.filter_too_much],
+)
+@given(st.lists(telemetry_value(), min_size=20, max_size=80))
+def test_random_telemetry_follows_the_rules(spark, values):
+    from lastro.plans import telemetry as P
+    from tests.conftest import assert_same_rows, rows_of
+    from tests.test_telemetry import brute_decode, brute_reason
+
+    rows = [(0, i, v, dt.datetime(2024, 1, 1)) for i, v in enumerate(values)]
+    msgs = spark.createDataFrame(rows, "msg_partition int, msg_offset bigint, value string, received_at timestamp_ntz")
+    assert_same_rows(rows_of(P.decode_telemetry(msgs)), [brute_decode(v) for v in values])
+    expected = [(0, i, brute_reason(v), v) for i, v in enumerate(values) if brute_reason(v) is not None]
+    assert_same_rows(rows_of(P.quarantine_telemetry(msgs)), expected)
