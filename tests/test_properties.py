@@ -8,6 +8,8 @@ import json
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from lastro.plans import contracts as C
 from tests.test_contracts import AS_OF, EARLY, brute_label
 
@@ -117,3 +119,69 @@ def test_random_telemetry_follows_the_rules(spark, values):
     assert_same_rows(rows_of(P.decode_telemetry(msgs)), [brute_decode(v) for v in values])
     expected = [(0, i, brute_reason(v), v) for i, v in enumerate(values) if brute_reason(v) is not None]
     assert_same_rows(rows_of(P.quarantine_telemetry(msgs)), expected)
+    encoded = P.encode_telemetry(msgs).select(F.col("payload_json").alias("value"), "msg_partition", "msg_offset")
+    valid = [brute_decode(v) for v in values if brute_reason(v) is None]
+    assert_same_rows(rows_of(P.decode_telemetry(encoded)), valid)
+
+
+# Made-up slip amounts and due dates in the spellings slips use, plus junk.
+SLIP_AMOUNTS = st.one_of(
+    st.decimals(min_value=0, max_value=10**7, places=2, allow_nan=False).map(str),
+    st.decimals(min_value=0, max_value=10**7, places=2, allow_nan=False).map(
+        lambda d: f"{d:,.2f}".replace(",", "X").replace(".", ",").replace("X", ".")
+    ),
+    st.integers(0, 10**6).map(str),
+    st.text(alphabet="0123456789.,- ", max_size=8),
+    st.none(),
+)
+SLIP_DATES = st.one_of(
+    st.dates(min_value=dt.date(2018, 1, 1), max_value=dt.date(2025, 12, 31)).map(lambda d: f"{d.day}/{d.month}/{d.year}"),
+    st.dates(min_value=dt.date(2018, 1, 1), max_value=dt.date(2025, 12, 31)).map(lambda d: d.strftime("%d/%m/%Y")),
+    st.dates(min_value=dt.date(2018, 1, 1), max_value=dt.date(2025, 12, 31)).map(lambda d: d.isoformat()),
+    st.tuples(st.integers(0, 40), st.integers(0, 14), st.integers(1990, 2030)).map(lambda t: f"{t[0]}/{t[1]}/{t[2]}"),
+    st.text(alphabet="0123456789/-", max_size=10),
+    st.none(),
+)
+
+
+def _py_amount(v):
+    import decimal
+    import re
+
+    if v is None:
+        return None
+    t = v.strip(" ")
+    if "," in t:
+        if not re.fullmatch(r"[+-]?[0-9]{1,3}(\.?[0-9]{3})*,[0-9]+", t):
+            return None
+        t = t.replace(".", "").replace(",", ".")
+    elif not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", t):
+        return None
+    return decimal.Decimal(t).quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP)
+
+
+def _py_slip_date(v):
+    import re
+
+    if v is None:
+        return None
+    m = re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", v)
+    try:
+        if m:
+            return dt.date(int(m.group(3)), int(m.group(2)), int(m.group(1)))
+        if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", v):
+            return dt.date(int(v[:4]), int(v[5:7]), int(v[8:]))
+    except ValueError:
+        return None
+    return None
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.data_too_large])
+@given(st.lists(st.tuples(SLIP_AMOUNTS, SLIP_DATES), min_size=50, max_size=300))
+def test_random_slip_amounts_and_dates(spark, pairs):
+    from lastro.functions.amounts import slip_amount
+    from lastro.functions.dates import parse_slip_date
+
+    df = spark.createDataFrame(pairs, "valor string, data string")
+    got = df.select(slip_amount(F.col("valor")).alias("a"), parse_slip_date(F.col("data")).alias("d")).collect()
+    assert [(r.a, r.d) for r in got] == [(_py_amount(a), _py_slip_date(d)) for a, d in pairs]
