@@ -3,8 +3,9 @@
 Messages carry a key (``foo``), a JSON ``value`` and their topic position
 (``msg_partition``, ``msg_offset``) and arrival time (``received_at``).
 One serial number sends a large share of all messages, so per-serial
-reports aggregate partially before the shuffle, and the one ordered
-computation (state changes) is split by day before it meets the serial.
+reports aggregate partially before the shuffle, and the ordered
+computations (state changes, gaps) are split by event hour before they
+meet the serial.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from lastro.operators.columns import with_computed_once
 POSITION = ["msg_partition", "msg_offset"]
 MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
+# Ordered per-serial scans are cut into buckets of this many milliseconds of
+# event time, so one serial's history is spread over many tasks.
+SCAN_BUCKET_MS = MS_PER_HOUR
 
 
 def with_raw(messages: DataFrame) -> DataFrame:
@@ -170,19 +174,20 @@ def telemetry_state_changes(messages: DataFrame) -> DataFrame:
     """How often each serial changes state, in event-time order.
 
     Ordering a hot serial's whole history in one task would not scale, so
-    the sequence is cut into UTC days: changes inside a day are counted in
-    parallel per (serial, day), and each day hands its first and last state
-    to a second, tiny pass that adds the changes across day boundaries.
+    the sequence is cut into event-time hours: changes inside an hour are
+    counted in parallel per (serial, hour), and each hour hands its first
+    and last state to a second, small pass (one row per serial and hour)
+    that adds the changes across hour boundaries.
     """
     d = deduped_decoded(messages, ["_id", "SNR", "Timestamp", "State"]).where(
         F.col("SNR").isNotNull() & _event_ms().isNotNull() & F.col("State").isNotNull()
-    ).select("SNR", _event_ms().alias("ms"), "_id", "State", F.floor(_event_ms() / MS_PER_DAY).alias("day"))
-    in_day = Window.partitionBy("SNR", "day").orderBy("ms", "_id")
+    ).select("SNR", _event_ms().alias("ms"), "_id", "State", F.floor(_event_ms() / SCAN_BUCKET_MS).alias("bucket"))
+    in_day = Window.partitionBy("SNR", "bucket").orderBy("ms", "_id")
     flagged = d.select(
-        "SNR", "day", "ms", "_id", "State",
+        "SNR", "bucket", "ms", "_id", "State",
         (F.lag("State").over(in_day) != F.col("State")).cast("int").alias("chg"),
     )
-    days = flagged.groupBy("SNR", "day").agg(
+    days = flagged.groupBy("SNR", "bucket").agg(
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum("chg"), F.lit(0)).alias("chg"),
         F.min_by("State", F.struct("ms", "_id")).alias("first_state"),
@@ -190,7 +195,7 @@ def telemetry_state_changes(messages: DataFrame) -> DataFrame:
         F.min("ms").alias("first_ms"),
         F.max("ms").alias("last_ms"),
     )
-    across = Window.partitionBy("SNR").orderBy("day")
+    across = Window.partitionBy("SNR").orderBy("bucket")
     joined = days.select(
         "*", (F.lag("last_state").over(across) != F.col("first_state")).cast("int").alias("edge")
     )
@@ -254,22 +259,22 @@ def telemetry_gaps(messages: DataFrame, min_gap_s: float = 900.0) -> DataFrame:
     messages of a serial number (first deliveries only), to spot line
     stoppages.
 
-    Like the state-change count, the ordered scan is cut into UTC days:
-    gaps inside a day come from a window over (serial, day); each day hands
-    its first and last event time to a small second pass that finds the
-    gaps spanning day boundaries.
+    Like the state-change count, the ordered scan is cut into event-time
+    hours: gaps inside an hour come from a window over (serial, hour); each
+    hour hands its first and last event time to a small second pass that
+    finds the gaps spanning hour boundaries.
     """
     d = deduped_decoded(messages, ["SNR", "Timestamp"]).where(
         F.col("SNR").isNotNull() & _event_ms().isNotNull()
-    ).select("SNR", _event_ms().alias("ms"), F.floor(_event_ms() / MS_PER_DAY).alias("day"))
+    ).select("SNR", _event_ms().alias("ms"), F.floor(_event_ms() / SCAN_BUCKET_MS).alias("bucket"))
     limit_ms = F.lit(min_gap_s * 1000.0)
-    in_day = Window.partitionBy("SNR", "day").orderBy("ms")
+    in_day = Window.partitionBy("SNR", "bucket").orderBy("ms")
     inside = (
         d.select("SNR", F.lag("ms").over(in_day).alias("start_ms"), F.col("ms").alias("end_ms"))
         .where((F.col("end_ms") - F.col("start_ms")) > limit_ms)
     )
-    days = d.groupBy("SNR", "day").agg(F.min("ms").alias("first_ms"), F.max("ms").alias("last_ms"))
-    across = Window.partitionBy("SNR").orderBy("day")
+    days = d.groupBy("SNR", "bucket").agg(F.min("ms").alias("first_ms"), F.max("ms").alias("last_ms"))
+    across = Window.partitionBy("SNR").orderBy("bucket")
     boundary = (
         days.select("SNR", F.lag("last_ms").over(across).alias("start_ms"), F.col("first_ms").alias("end_ms"))
         .where((F.col("end_ms") - F.col("start_ms")) > limit_ms)
