@@ -104,3 +104,26 @@ def test_paced_publish_bounds_batches(spark, data_root, scratch, max_files):
     assert got == want
     offsets = [n for n in fs.list_children(spark, f"{ckpt}/offsets") if n.isdigit()]
     assert len(offsets) >= 12 // max_files
+
+
+def test_watermark_drops_late_messages(spark, scratch):
+    from lastro.streaming import telemetry as ST
+
+    # made-up telemetry messages for one serial number
+    def msg(offset, at):
+        ms = int((at - dt.datetime(1970, 1, 1)).total_seconds() * 1000)
+        return (0, offset, json.dumps({"SNR": 7, "Timestamp": {"$date": ms}}), at)
+
+    schema = "msg_partition int, msg_offset bigint, value string, received_at timestamp_ntz"
+    src, sink, ckpt = f"{scratch}/src", f"{scratch}/sink", f"{scratch}/ckpt"
+    t = dt.datetime
+    first = [msg(0, t(2024, 1, 1, 10, 0)), msg(1, t(2024, 1, 1, 10, 5)), msg(2, t(2024, 1, 1, 12, 30))]
+    spark.createDataFrame(first, schema).withColumn("foo", F.lit("c")).write.parquet(src, mode="append")
+    ST.window_counts_watermark(spark, src, sink, ckpt)
+    # a message for 10:02 arriving after event time 12:30 was seen: more than an hour late
+    second = [msg(3, t(2024, 1, 1, 10, 2)), msg(4, t(2024, 1, 1, 14, 0))]
+    spark.createDataFrame(second, schema).withColumn("foo", F.lit("c")).write.parquet(src, mode="append")
+    ST.window_counts_watermark(spark, src, sink, ckpt)
+    got = {(r.window_start, r.n_messages) for r in spark.read.parquet(sink).collect()}
+    assert (t(2024, 1, 1, 10, 0), 2) in got
+    assert all(start != t(2024, 1, 1, 10, 0) or n == 2 for start, n in got)
