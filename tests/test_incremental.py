@@ -127,3 +127,25 @@ def test_watermark_drops_late_messages(spark, scratch):
     got = {(r.window_start, r.n_messages) for r in spark.read.parquet(sink).collect()}
     assert (t(2024, 1, 1, 10, 0), 2) in got
     assert all(start != t(2024, 1, 1, 10, 0) or n == 2 for start, n in got)
+
+
+def test_latest_state_ignores_late_older_messages(spark, scratch):
+    from lastro.streaming import telemetry as ST
+
+    # made-up telemetry messages for one serial number
+    def msg(offset, event_ms, state):
+        value = json.dumps({"SNR": 7, "Timestamp": {"$date": event_ms}, "State": state, "TTNR": "R1"})
+        return ("c", value, 0, offset, dt.datetime(2024, 1, 2))
+
+    schema = "foo string, value string, msg_partition int, msg_offset bigint, received_at timestamp_ntz"
+    src, state, ckpt = f"{scratch}/src", f"{scratch}/state", f"{scratch}/ckpt"
+    spark.createDataFrame([msg(0, 2_000, 1)], schema).write.parquet(src, mode="append")
+    ST.latest_by_serial_stream(spark, src, state, ckpt)
+    spark.createDataFrame([msg(1, 1_000, 5)], schema).write.parquet(src, mode="append")
+    ST.latest_by_serial_stream(spark, src, state, ckpt)
+    rows = ST.read_latest_state(spark, state).collect()
+    assert [(r.SNR, r.State) for r in rows] == [(7, 1)]
+    spark.createDataFrame([msg(2, 3_000, 9)], schema).write.parquet(src, mode="append")
+    ST.latest_by_serial_stream(spark, src, state, ckpt)
+    rows = ST.read_latest_state(spark, state).collect()
+    assert [(r.SNR, r.State) for r in rows] == [(7, 9)]
