@@ -149,3 +149,26 @@ def test_latest_state_ignores_late_older_messages(spark, scratch):
     ST.latest_by_serial_stream(spark, src, state, ckpt)
     rows = ST.read_latest_state(spark, state).collect()
     assert [(r.SNR, r.State) for r in rows] == [(7, 9)]
+
+
+def test_file_export_resumes_after_an_interrupted_run(spark, scratch):
+    import time
+
+    src, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    for i in range(4):
+        _rows(spark, [f"w{i}a", f"w{i}b"]).coalesce(1).write.mode("append").parquet(src)
+    # an earlier run that stopped after its first micro-batch
+    q = (
+        spark.readStream.schema(KEY_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+        .writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
+        .trigger(processingTime="1 hour").start()
+    )
+    deadline = time.time() + 60
+    while not q.recentProgress and time.time() < deadline:
+        time.sleep(0.2)
+    q.stop()
+    partial = INC.read_export(spark, out).count()
+    assert 0 < partial < 8
+    INC.export_new_files(spark, src, KEY_SCHEMA, out, ckpt)
+    rows = sorted(r.k for r in INC.read_export(spark, out).collect())
+    assert rows == sorted(f"w{i}{s}" for i in range(4) for s in "ab")
