@@ -286,6 +286,10 @@ def match_slips_by_account(spark: SparkSession, folder: str) -> DataFrame:
     return slips.match_slips_by_account(_holders(spark, folder), _slips(spark, folder))
 
 
+def slips_registered_late(spark: SparkSession, folder: str) -> DataFrame:
+    return slips.slips_registered_late(_slips(spark, folder))
+
+
 def heavy_hitter_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return slips.heavy_hitter_accounts(_slips(spark, folder))
 

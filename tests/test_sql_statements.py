@@ -26,6 +26,7 @@ CASES = [
     ("orphan_slips", jobs.orphan_slips, slips.ORPHAN_SLIPS_SQL),
     ("match_slips_by_branch", jobs.match_slips_by_branch, slips.MATCH_SLIPS_BY_BRANCH_SQL),
     ("match_slips_by_account", jobs.match_slips_by_account, slips.MATCH_SLIPS_BY_ACCOUNT_SQL),
+    ("slips_registered_late", jobs.slips_registered_late, slips.SLIPS_REGISTERED_LATE_SQL),
     ("current_holders", jobs.current_holders, holders.CURRENT_HOLDERS_SQL),
     ("holder_name_conflicts", jobs.holder_name_conflicts, holders.HOLDER_NAME_CONFLICTS_SQL),
     ("contract_file_manifest", jobs.contract_file_manifest, contracts.CONTRACT_FILE_MANIFEST_SQL),
