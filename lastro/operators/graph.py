@@ -1,15 +1,16 @@
-"""Connected components of a bipartite graph, as iterated DataFrame joins.
-
-Nodes on the left (say accounts) link to nodes on the right (holder ids).
-Every left node starts with the smallest right id it touches as its label;
-labels then flow left -> right -> left, each node keeping the smallest
-label it sees, until no label changes.  Each round is two equi-joins and
-two partially aggregated group-bys, so work is spread over executors and
-a hot right node (one id on many accounts) is reduced map-side.
-
-The label frames are checkpointed to the session's reliable checkpoint
-folder every round: lineage stays short and a lost executor only costs the
-current round.
+"""Connected components as iterated DataFrame joins.
+
+Every round has two steps.  In the first, each node links its larger
+neighbours to the smallest node it knows; in the second, it links its smaller
+neighbours and itself to that node.  Chains get shorter by a constant factor,
+so the number of rounds grows with the logarithm of the longest chain, and it
+has no limit: the loop ends when a round changes nothing.
+
+Each step is one partially aggregated group-by and one join.  The aggregated
+side is stored before the join, so that adaptive execution can split the rows
+of a node with very many links.  Edges are stored in the session's shared
+checkpoint folder: lineage stays short and a lost executor costs the current
+step only.
 """
 
 from __future__ import annotations
@@ -17,42 +18,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastro.session import ensure_checkpoint_dir
+from lastro.operators.stored import stored
 
 
-def bipartite_components(
-    edges: DataFrame,
-    left: list[str],
-    right: str,
-    max_rounds: int = 100,
-) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every node that has a link with the smallest node of its component.
+
+    ``edges`` has two columns of one ordered type; direction, repeats and links
+    of a node to itself don't matter, and rows with a null are left out.
+    Returns ``node`` and ``component``, one row per node with a link to another.
+    """
+    a, b = edges.columns
+    edges = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where(F.col(a).isNotNull() & F.col(b).isNotNull())
+    edges, before = stored(edges.where("u > v").distinct(), "links"), None
+    while True:
+        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = stored(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")), "links-least")
+        larger = edges.select(F.col("v").alias("u"), F.col("u").alias("v")).join(least, "u")
+        edges = stored(larger.select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), "links")
+        least = stored(edges.groupBy("u").agg(F.min("v").alias("m")), "links-least")
+        smaller = edges.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = stored(smaller.union(least.select("u", F.col("m").alias("v"))).distinct(), "links")
+        # a round that changes nothing leaves every node linked to its smallest
+        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before or not state[0]:
+            break
+        before = state
+    component = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    return component.union(component.select("component", "component").distinct())
+
+
+def bipartite_components(edges: DataFrame, left: list[str], right: str) -> DataFrame:
     """Label every left node with the smallest right id in its component.
 
-    ``edges`` has the ``left`` key columns and a non-null ``right`` column.
-    Returns one row per left node in ``edges``: the ``left`` columns and
-    ``label``.  Raises if the labels have not settled after ``max_rounds``.
+    Left nodes (say accounts) link to right nodes (say holder ids).  ``edges``
+    has the ``left`` key columns and a non-null ``right`` column.  Returns one
+    row per left node in ``edges``: the ``left`` columns and ``label``.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    e = edges.select(*left, right).distinct().checkpoint()
-    labels = e.groupBy(*left).agg(F.min(right).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        right_labels = (
-            e.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
-        )
-        new = (
-            e.join(right_labels, right)
-            .groupBy(*left)
-            .agg(F.min("label").alias("label"))
-            .checkpoint()
-        )
-        changed = (
-            new.alias("n")
-            .join(labels.alias("o"), left)
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    e = stored(edges.select(*left, right).distinct(), "links")
+    first = stored(e.groupBy(*left).agg(F.min(right).alias("_first")), "links")
+    links = e.join(first, left).where(F.col(right) != F.col("_first")).select(right, "_first")
+    groups = stored(connected_components(links), "links")
+    labelled = first.join(groups, first["_first"] == groups["node"], "left")
+    return labelled.select(*left, F.coalesce("component", "_first").alias("label"))
