@@ -36,7 +36,7 @@ from pyspark.sql.types import StructType
 
 from lastro.operators.stored import stored
 
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
 ANCHOR = 16
 STRETCH = 1 << 14
 UPPER = np.uint64(0xFFFFFFFF00000000)
