@@ -55,7 +55,8 @@ def equal_text_groups(docs: DataFrame, keep_text: bool = True) -> DataFrame:
         # texts of one group have one length, so they end together
         ended = F.col(size).isNull() | (length <= begin + width)
         text = F.col("text") if keep_text else F.when(~ended, F.col("text"))
-        split = active.join(shared, [group, span], "left").withColumns({p + "ended": ended, "text": text}).drop(group, span)
+        # a merge join at every size: the shared beginnings grow with the corpus
+        split = active.join(shared.hint("merge"), [group, span], "left").withColumns({p + "ended": ended, "text": text}).drop(group, span)
         split = stored(split, "radix-texts")
         keep_id = F.when(F.col(size).isNull(), F.col("doc_id")).otherwise(F.col(keep))
         done = split.where(p + "ended").select(
