@@ -36,7 +36,9 @@ from pyspark.sql.types import StructType
 
 from lastro.operators.stored import stored
 
-BLOCK_BYTES = 4_000_000
+# Small enough that a block's arrays take little memory, and large enough that
+# a passage which many documents share is sent rarely.
+BLOCK_BYTES, BLOCKS_PER_BUCKET = 1_000_000, 4
 ANCHOR = 16
 STRETCH = 1 << 14
 UPPER = np.uint64(0xFFFFFFFF00000000)
@@ -326,7 +328,7 @@ def _cut(width: int, schema: pa.Schema):
             for data, answers in zip(batch.column("data"), batch.column("answers").to_pylist()):
                 docs = _load(data.as_py())
                 w = Texts(docs)
-                covered = np.zeros(len(w.flat) + 1, np.int32)
+                covered = np.zeros(len(w.flat) + 1, np.int32)  # how many windows begin less those that end
                 answers = sorted(answers or [], key=lambda a: a["bucket"])
                 if answers:
                     note = expand(answers[0]["data"])
@@ -342,7 +344,7 @@ def _cut(width: int, schema: pa.Schema):
                     begin = (start[of] + window)[gone]
                     np.add.at(covered, begin, 1)
                     np.add.at(covered, begin + width, -1)
-                removed = np.cumsum(covered)[: len(w.flat) - 16] > 0
+                removed = np.cumsum(covered, dtype=np.int32)[: len(w.flat) - 16] > 0
                 bounds = w.bounds
                 total = np.r_[0, np.cumsum(removed)]
                 starts = removed & ~np.r_[False, removed[:-1]][: len(removed)]
@@ -374,8 +376,8 @@ def without_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
     columns = [c for c in docs.columns if c.lower() not in RESULTS]
     docs = docs.select(*(F.col(f"`{c}`") for c in columns))
     blocks = _blocks(docs)
-    # as many buckets as blocks, so that either side fits a task at every size
-    bits = max(1, math.ceil(math.log2(max(2, blocks.count()))))
+    # the number of buckets follows the corpus, so that each fits a task at every size
+    bits = max(1, math.ceil(math.log2(blocks.count() / BLOCKS_PER_BUCKET + 1)))
     kind = "bucket long, block long, data binary"
     reply = "block long, bucket long, data binary"
 
