@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MEMORY_BITS, MEMORY_WORDS = 21, 1_000_000
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 1_000_000
 NEVER = np.int64(1 << 40)
 
 # FIRST[n] keeps the first n of eight bytes.

@@ -55,8 +55,7 @@ def deduplicate_exactly(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all tokenised documents into sequences of 1024 tokens."""
-    pieces = packing.packed_documents(load(spark, sf_dir, "documents"), bpe.default_vocabulary())
-    return packing.with_checksums(pieces)
+    return packing.packed_documents(load(spark, sf_dir, "documents"), bpe.default_vocabulary(), with_ids=False)
 
 
 def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

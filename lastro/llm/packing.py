@@ -21,7 +21,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lastro.llm.bpe import codec
 
@@ -93,15 +94,17 @@ def pack(lengths: Iterator[int], capacity: int) -> Iterator[tuple[int, int, int,
         yield from closed(window)
 
 
-def packed_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 0) -> DataFrame:
+def packed_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 0, with_ids: bool = True) -> DataFrame:
     """Tokenise all documents, end each with ``end_id``, and pack them.
 
     ``docs`` needs ``doc_id`` and ``text``; a null text counts as empty and is
     packed as its end token alone.  Returns one row per piece: ``doc_id``,
-    ``start`` (the document's ids before it), ``length``, ``ids`` (the piece's
-    token ids), ``doc_tokens``, ``sequence_id`` and ``offset``.  Repeated rows
-    are packed each time; an empty table gives no pieces.  Sequence numbers are
-    unique but not gapless: the upper bits name the partition.
+    ``start`` (the document's ids before it), ``length``, ``ids_crc32`` (of the
+    ids as little-endian 32-bit numbers), ``doc_tokens``, ``sequence_id``,
+    ``offset`` and, unless ``with_ids`` is false, the token ``ids`` themselves.
+    Repeated rows are packed each time; an empty table gives no pieces.
+    Sequence numbers are unique but not gapless: the upper bits name the
+    partition.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +125,8 @@ def packed_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, end
         rows: list[tuple] = []
         for doc, start, length, window, offset in pack(lengths(), capacity):
             key, ids, left = held[doc]
-            rows.append((key, start, length, ids[start : start + length], len(ids), first + window, offset))
+            piece = ids[start : start + length]
+            rows.append((key, start, length, zlib.crc32(piece.tobytes()), len(ids), first + window, offset, piece))
             if left == length:
                 del held[doc]
             else:
@@ -134,28 +138,16 @@ def packed_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, end
             yield _batch(rows, kinds)
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {key}, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long"
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import StructType
-
+    schema = f"doc_id {key}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+    schema += ", ids array<int>" * with_ids
     kinds = to_arrow_schema(StructType.fromDDL(schema))
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
 def _batch(rows: list[tuple], kinds: pa.Schema) -> pa.RecordBatch:
-    columns = list(zip(*rows))
-    ids = pa.ListArray.from_arrays(
-        pa.array(np.r_[0, np.cumsum([len(x) for x in columns[3]])], pa.int32()), pa.array(np.concatenate(columns[3]), pa.int32())
-    )
-    arrays = [ids if i == 3 else pa.array(c, kinds.field(i).type) for i, c in enumerate(columns)]
-    return pa.RecordBatch.from_arrays([a.cast(f.type) for a, f in zip(arrays, kinds)], schema=kinds)
-
-
-def with_checksums(pieces: DataFrame) -> DataFrame:
-    """Replace ``ids`` by ``ids_crc32``, the CRC-32 of the ids as little-endian 32-bit numbers."""
-
-    @F.pandas_udf("long")
-    def crc(ids):
-        return ids.map(lambda x: zlib.crc32(np.asarray(x, "<u4").tobytes()))
-
-    return pieces.withColumn("ids_crc32", crc("ids")).drop("ids")
+    *columns, pieces = zip(*rows)
+    arrays = [pa.array(c, f.type) for c, f in zip(columns, kinds)]
+    if len(kinds) > len(arrays):
+        bounds = pa.array(np.r_[0, np.cumsum([len(p) for p in pieces])], pa.int32())
+        arrays.append(pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(pieces), pa.int32())).cast(kinds[-1].type))
+    return pa.RecordBatch.from_arrays(arrays, schema=kinds)
