@@ -21,6 +21,7 @@ each byte many times, so suffixes are sorted only where something may repeat:
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,10 +36,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lastro.operators.stored import stored
+from lastro.session import scratch_path
 
 # Small enough that a block's arrays take little memory, and large enough that
 # a passage which many documents share is sent rarely.
-BLOCK_BYTES, BLOCKS_PER_BUCKET = 1_000_000, 4
+BLOCK_BYTES, BLOCKS_PER_BUCKET, BLOCKS_PER_TASK = 1_000_000, 4, 16
 ANCHOR = 16
 STRETCH = 1 << 14
 UPPER = np.uint64(0xFFFFFFFF00000000)
@@ -177,7 +179,15 @@ def _blocks(docs: DataFrame) -> DataFrame:
                     yield _batch([(number, sink.getvalue().to_pybytes())], ["block", "data"])
                     number += 1
 
-    return stored(docs.mapInArrow(run, "block long, data binary"), "passage-blocks")
+    blocks = docs.mapInArrow(run, "block long, data binary")
+    # Answers come back to the blocks twice.  Blocks stored in buckets stay
+    # where they are for both joins, and only the answers move.
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = math.ceil(size / BLOCK_BYTES / BLOCKS_PER_TASK) or 1
+    name = f"passage_blocks_{uuid.uuid4().hex}"
+    writer = blocks.repartition(parts, "block").write.bucketBy(parts, "block").format("parquet")
+    writer.option("path", scratch_path(docs.sparkSession, "passage-buckets")).saveAsTable(name)
+    return docs.sparkSession.table(name)
 
 
 def _send_anchors(width: int, bits: int):
