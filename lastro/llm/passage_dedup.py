@@ -309,15 +309,19 @@ def _answer_strings(width: int):
         shared = np.bincount(anchor)[anchor] > 1
         one, owner = one[by_anchor[shared]], smallest[by_anchor[shared]]
         if one.size:
-            times = count[one]
-            of = np.repeat(np.arange(len(one)), times)
-            window = np.arange(len(of)) - np.repeat(np.cumsum(times) - times, times)
-            order_w, group = suffix_order(flat, start[one][of] + window, width)
-            begin = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
-            earliest = np.minimum.reduceat(owner[of[order_w]], begin)
-            hit = order_w[earliest[group] < owner[of[order_w]]]
             found = np.zeros(len(one), np.uint64)
-            np.bitwise_or.at(found, of[hit], np.uint64(1) << window[hit].astype(np.uint64))
+            # Equal windows have their anchor at the same place, so each place is
+            # sorted on its own, which bounds the memory that a common anchor takes.
+            for place in range(width - ANCHOR + 1):
+                window = pivot[one] - place
+                has = np.flatnonzero((window >= 0) & (window < count[one]))
+                if has.size < 2:
+                    continue
+                by_text, group = suffix_order(flat, start[one[has]] + window[has], width)
+                by_text = has[by_text]
+                begin = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
+                hit = by_text[np.minimum.reduceat(owner[by_text], begin)[group] < owner[by_text]]
+                found[hit] |= np.uint64(1) << window[hit].astype(np.uint64)
             # the string's smallest document gets this answer; for others everything is repeated
             whole = np.zeros(len(first), np.uint64)
             whole[by_anchor[shared]] = found

@@ -54,7 +54,7 @@ def quotas(wanted: dict[tuple[int, int], int], room: list[int]) -> dict[tuple[in
     return {m: n for m, n in allowed.items() if n}
 
 
-def _pick(shard: Column, values: list[int]) -> Column:
+def _pick(shard: Column, values: list) -> Column:
     return F.element_at(F.array(*map(F.lit, values)), (shard + 1).cast("int"))
 
 
@@ -82,13 +82,15 @@ def balanced_shards(docs: DataFrame, link: Column, shards: int = 8) -> DataFrame
         held = linked.groupBy("_link", "shard").count()
         # every group's neighbours by shard, at most one entry per shard
         votes = stored(held.groupBy("_link").agg(F.collect_list(F.struct("count", (-F.col("shard")).alias("to"))).alias("_votes")), "shard-votes")
-        is_open = F.array(*(F.lit(n < c) for n, c in zip(load, capacity)))
+        # while all shards are full, documents can still change places
+        room = [n < c for n, c in zip(load, capacity)] if load != capacity else [True] * shards
+        is_open = F.array(*map(F.lit, room))
         ballot = linked.join(votes, "_link")
         own = F.filter("_votes", lambda v: v["to"] == -F.col("shard"))[0]
-        # while all shards are full, documents can still change places
-        usable = F.filter("_votes", lambda v: F.element_at(is_open, 1 - v["to"])) if any(n < c for n, c in zip(load, capacity)) else F.col("_votes")
-        best = F.array_max(usable)
-        ballot = ballot.withColumn("_to", F.when(best > own, -best["to"]).otherwise(F.col("shard"))).drop("_votes")
+        best = F.array_max(F.filter("_votes", lambda v: F.element_at(is_open, 1 - v["to"])))
+        # neighbours in a full shard can't be joined, so of equals the open shard wins
+        better = (best > own) | (~_pick(F.col("shard"), room) & (best["count"] >= own["count"]))
+        ballot = ballot.withColumn("_to", F.when(better, -best["to"]).otherwise(F.col("shard"))).drop("_votes")
         ballot = stored(ballot, "shard-ballot")
         wanted = {(r["shard"], r["_to"]): r["count"] for r in ballot.where("shard != _to").groupBy("shard", "_to").count().collect()}
         allowed = quotas(wanted, [c - n for c, n in zip(capacity, load)])
