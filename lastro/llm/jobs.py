@@ -85,5 +85,6 @@ def score_by_language_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much more every document reads like the ones labelled good than like the whole corpus."""
     labels = load(spark, sf_dir, "labels").where("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id").distinct()
     docs = load(spark, sf_dir, "documents").select("doc_id", "text")
-    labelled = docs.join(labels.withColumn("is_target", F.lit(True)), "doc_id", "left")
+    # a merge join at every size: the labels grow with the corpus
+    labelled = docs.join(labels.withColumn("is_target", F.lit(True)).hint("merge"), "doc_id", "left")
     return lm_scoring.cross_entropy_difference(stored(labelled, "scored-documents"))

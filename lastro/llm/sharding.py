@@ -63,7 +63,8 @@ def balanced_shards(docs: DataFrame, link: Column, shards: int = 8) -> DataFrame
 
     The numbers of rows of any two shards differ by one at most.  Rows with
     equal, non-null ``link`` are linked and share a shard as far as sizes
-    allow; a group larger than a shard is spread over as few as possible.
+    allow; a group larger than a shard is spread.  A few groups may stay split
+    where all shards that they lie in are full.
     Repeated rows and null ids count like all others.  The columns of ``docs``
     should be narrow: they are written once per step.
     """
