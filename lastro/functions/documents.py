@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lastro.functions.amounts import is_dot_decimal
+from lastro.functions.text import one_json_value
 
 EARLY_SETTLEMENT = "LIQUIDACAO ANTECIPADA"
 CORRUPT = "_corrupt_record"
@@ -57,13 +58,22 @@ TEXT_FIELDS = [
 ]
 
 
+# A JSON number in a field that is read as text.
+BARE_NUMBER = (
+    r'("(?:' + "|".join([*TEXT_FIELDS, "codigo_pagamento", "valor_pagamento", "data_pagamento"]) + r')"\s*:\s*)'
+    r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])"
+)
+
+
 def parse_document(body: Column) -> Column:
     """Parse a body under ``DOCUMENT_SCHEMA``.
 
     Fields of an unexpected JSON type come back NULL while the others are
-    still read; text fields keep a JSON number as its text.
+    still read; text fields keep a JSON number as it is written.  A body that
+    is not exactly one JSON value gives NULL.
     """
-    return F.from_json(body, DOCUMENT_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
+    literal = F.regexp_replace(one_json_value(body), BARE_NUMBER, r'$1"$2"')
+    return F.from_json(literal, DOCUMENT_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
 
 
 def is_malformed(body: Column, doc: Column) -> Column:

@@ -14,6 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lastro.functions.text import one_json_value
+
 CORRUPT = "_corrupt_record"
 
 # Payload fields in order, with their column types.
@@ -60,7 +62,7 @@ DECODED_SCHEMA = T.StructType([T.StructField(n, SPARK_TYPES[k]) for n, k in PAYL
 def parse_raw(value: Column) -> Column:
     """Parse a message value keeping each field's JSON type (VARIANT).
     ``NaN`` tokens are accepted as numbers."""
-    return F.from_json(value, RAW_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
+    return F.from_json(one_json_value(value), RAW_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
 
 
 def _kind(v: Column) -> Column:
@@ -142,7 +144,7 @@ QUOTED_SPECIAL = r'"[+-]?(NaN|Infinity|INF)"'
 
 def parse_fast(value: Column) -> Column:
     """Typed parse of a message value under ``FAST_SCHEMA``."""
-    return F.from_json(value, FAST_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
+    return F.from_json(one_json_value(value), FAST_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
 
 
 def fast_is_exact(value: Column, fast: Column) -> Column:
@@ -196,7 +198,7 @@ def rejection_reason(value: Column, raw: Column) -> Column:
 def _json_text(c: Column) -> Column:
     """A string as a JSON string literal (or ``null``)."""
     # to_json escapes the text as JSON requires; strip the array brackets.
-    return F.regexp_extract(F.to_json(F.array(c)), r"^\[(.*)\]$", 1)
+    return F.regexp_extract(F.to_json(F.array(c)), r"(?s)^\[(.*)\]$", 1)
 
 
 def _json_double(c: Column) -> Column:

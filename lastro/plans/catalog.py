@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from lastro.functions.dates import parse_iso_date
 from lastro.functions.ids import valid_cnpj
 from lastro.functions.text import branch_number, digits_only
-from lastro.operators.joins import lookup_join
 
 CONTRACT_COLUMNS = [
     "numero_contrato",
@@ -72,7 +71,7 @@ def lookup_product_names(loans: DataFrame, products: DataFrame) -> DataFrame:
         "familia",
         "prazo_max_meses",
     )
-    return lookup_join(cur, lookup, "_code", "left").select(
+    return cur.join(lookup, "_code", "left").select(
         "numero_contrato", "codigo_modalidade", "nome_modalidade", "nome_catalogo", "familia", "prazo_max_meses"
     )
 
@@ -154,7 +153,7 @@ RULES = [
 def validation_reasons(loans: DataFrame, products: DataFrame) -> DataFrame:
     """Every load with the sorted list of rules it fails (possibly empty)."""
     codes = products.select(F.col("codigo_modalidade").alias("_code"), F.lit(True).alias("_known")).distinct()
-    rows = lookup_join(loans.withColumn("_code", _product_code()), codes, "_code", "left")
+    rows = loans.withColumn("_code", _product_code()).join(codes, "_code", "left")
     rows = rows.select(
         "*",
         parse_iso_date(F.col("data_contratacao")).alias("_signed"),

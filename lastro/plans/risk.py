@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from lastro.functions.dates import parse_iso_date
 from lastro.functions.ids import valid_cnpj
 from lastro.functions.text import digits_only
-from lastro.operators.joins import lookup_join
 from lastro.plans.catalog import current_contracts
 
 LABEL = "inadimplente_12m"
@@ -47,7 +46,7 @@ def features(loans: DataFrame, products: DataFrame) -> DataFrame:
     """Model features for every current contract (label kept alongside)."""
     cur = current_contracts(loans).withColumn("_code", F.trim("codigo_modalidade"))
     prod = products.select(F.col("codigo_modalidade").alias("_code"), "familia", "prazo_max_meses")
-    rows = lookup_join(cur, prod, "_code", "left")
+    rows = cur.join(prod, "_code", "left")
     signed = parse_iso_date(F.col("data_contratacao"))
     due = parse_iso_date(F.col("data_vencimento"))
     term = F.months_between(due, signed)

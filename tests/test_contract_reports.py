@@ -17,8 +17,20 @@ from tests.test_contracts import EARLY, DOT, _ydm, brute_label, selected
 CENT = decimal.Decimal("0.01")
 
 
-def _spark_text(v):
-    """Text Spark's JSON reader gives a non-string value in a text field."""
+class Written(float):
+    """A JSON number that keeps its spelling in the file."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+    def __repr__(self):
+        return self.text
+
+
+def _field_text(v):
+    """The text of a JSON value in a text field; numbers as written."""
     if v is None or isinstance(v, str):
         return v
     if isinstance(v, bool):
@@ -32,7 +44,7 @@ def _spark_text(v):
 
 def brute_document(body):
     try:
-        doc = json.loads(body)
+        doc = json.loads(body, parse_float=Written)
     except ValueError:
         doc = None
     if not isinstance(doc, dict):
@@ -40,15 +52,15 @@ def brute_document(body):
     num = doc.get("numero_contrato")
     out = {"malformed": False, "numero_contrato": num if isinstance(num, int) and not isinstance(num, bool) else None}
     for k in ("cnpj_empresa", "valor_operacao", "data_contratacao", "data_vencimento", "quantidade_parcelas_pagas"):
-        out[k] = _spark_text(doc.get(k))
+        out[k] = _field_text(doc.get(k))
     pag = doc.get("pagamentos")
     if isinstance(pag, list):
         assert all(isinstance(p, dict) for p in pag)
         out["pagamentos"] = [
             (
-                _spark_text(p.get("codigo_pagamento")),
-                _spark_text(p.get("valor_pagamento")),
-                _spark_text(p.get("data_pagamento")),
+                _field_text(p.get("codigo_pagamento")),
+                _field_text(p.get("valor_pagamento")),
+                _field_text(p.get("data_pagamento")),
                 None if "e_pagamento_nao_pactuado" not in p else p["e_pagamento_nao_pactuado"] == "false",
             )
             for p in pag
