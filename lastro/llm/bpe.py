@@ -28,8 +28,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MEMORY_BITS, MEMORY_WORDS = 21, 1_000_000
-BLOCK_CHARS = 1_000_000
+MEMORY_BITS, MEMORY_WORDS = 20, 500_000
+BLOCK_CHARS = 500_000
 NEVER = np.int64(1 << 40)
 
 # FIRST[n] keeps the first n of eight bytes.

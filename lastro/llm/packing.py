@@ -131,7 +131,7 @@ def packed_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, end
                 del held[doc]
             else:
                 held[doc][2] = left - length
-            if len(rows) == 4096:
+            if len(rows) == 1024:
                 yield _batch(rows, kinds)
                 rows = []
         if rows:
