@@ -20,15 +20,43 @@ def is_dot_decimal(c: Column) -> Column:
     return F.coalesce(F.trim(c).rlike(DOT_DECIMAL), F.lit(False))
 
 
-def dot_decimal_double(c: Column) -> Column:
-    """The double value of dot-decimal text (NULL when it does not read)."""
-    return F.when(is_dot_decimal(c), F.trim(c).try_cast("double"))
+def _cents(t: Column) -> Column:
+    """Plain decimal text rounded half up to cents.
+
+    Digits after the third decimal cannot change the result, so they are cut:
+    rounding them first would round twice.
+    """
+    three = F.regexp_replace(t, r"(\.[0-9]{3})[0-9]+$", "$1")
+    return F.round(three.try_cast("decimal(38,3)"), 2).try_cast("decimal(18,2)")
+
+
+def _without_exponent(t: Column) -> Column:
+    """``1.5e3`` as ``1500.``: the same number in plain decimal text.
+
+    The point moves by at most 40 places; by then the number has more digits
+    than an amount can hold, or none left in its cents.
+    """
+    whole, fraction = F.regexp_extract(t, r"^[+-]?0*([0-9]*)", 1), F.regexp_extract(t, r"\.([0-9]*)", 1)
+    exponent = F.regexp_extract(t, r"[eE](.*)$", 1).try_cast("decimal(38,0)")
+    point = F.greatest(F.lit(-40), F.least(F.lit(40), F.length(whole) + exponent)).cast("int")
+    digits = F.concat(F.repeat(F.lit("0"), F.greatest(-point, F.lit(0))), whole, fraction)
+    before = F.greatest(point, F.lit(0))
+    return F.concat(
+        F.regexp_extract(t, r"^([+-]?)", 1),
+        F.lit("0"),
+        F.rpad(F.substring(digits, F.lit(1), before), before, F.lit("0")),
+        F.lit("."),
+        F.substring(digits, before + 1, F.length(digits)),
+    )
 
 
 def dot_decimal_cents(c: Column) -> Column:
     """Dot-decimal text rounded half up to cents, as ``decimal(18,2)``."""
-    exact = F.trim(c).try_cast("decimal(38,10)")
-    return F.when(is_dot_decimal(c), F.round(exact, 2).try_cast("decimal(18,2)"))
+
+    def read(t: Column) -> Column:
+        return _cents(F.when(t.rlike("[eE]"), _without_exponent(t)).otherwise(t))
+
+    return F.when(is_dot_decimal(c), let(F.trim(c), read))
 
 
 def slip_amount(c: Column) -> Column:
@@ -42,9 +70,6 @@ def slip_amount(c: Column) -> Column:
     def read(t: Column) -> Column:
         br = F.regexp_replace(F.regexp_replace(t, r"\.", ""), ",", ".")
         plain_ok = t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
-        value = F.when(t.contains(","), F.when(t.rlike(BR_DECIMAL), br.try_cast("decimal(38,10)"))).when(
-            plain_ok, t.try_cast("decimal(38,10)")
-        )
-        return F.round(value, 2).try_cast("decimal(18,2)")
+        return _cents(F.when(t.contains(","), F.when(t.rlike(BR_DECIMAL), br)).when(plain_ok, t))
 
     return let(F.trim(c), read)

@@ -62,11 +62,6 @@ def parse_slip_date(c: Column) -> Column:
     return F.coalesce(_ymd_of(dmy, 2, 1, 0), parse_iso_date(c))
 
 
-def epoch_millis_to_timestamp(ms: Column) -> Column:
-    """Epoch milliseconds as a UTC instant (``timestamp``)."""
-    return F.timestamp_millis(ms)
-
-
 def utc_micros(ts_ntz: Column) -> Column:
     """A zone-less timestamp read as UTC, in epoch microseconds.  Does not
     depend on the session time zone."""

@@ -114,11 +114,6 @@ def is_early_settlement(p: Column) -> Column:
     return p["codigo_pagamento"].eqNullSafe(EARLY_SETTLEMENT)
 
 
-def kept_payments(pagamentos: Column) -> Column:
-    """Payments in order, without early settlements.  A NULL code is kept."""
-    return F.filter(pagamentos, lambda p: ~is_early_settlement(p))
-
-
 def scan_payments(pagamentos: Column) -> Column:
     """One left-to-right pass over the (typed) payments, skipping early
     settlements, giving ``n_kept`` (payments kept), ``failure`` (the first
@@ -149,8 +144,3 @@ def scan_payments(pagamentos: Column) -> Column:
         return F.when(is_early_settlement(p), acc).otherwise(kept)
 
     return F.aggregate(pagamentos, init, step)
-
-
-def last_payment_date_text(kept: Column) -> Column:
-    """Raw date text of the last kept payment (by position, not by date)."""
-    return F.try_element_at(kept, F.lit(-1))["data_pagamento"]

@@ -56,13 +56,14 @@ RAW_SCHEMA = T.StructType(
     [T.StructField(n, T.VariantType()) for n in PAYLOAD_NAMES] + [T.StructField(CORRUPT, T.StringType())]
 )
 
-DECODED_SCHEMA = T.StructType([T.StructField(n, SPARK_TYPES[k]) for n, k in PAYLOAD_FIELDS])
+def _only(schema: T.StructType, names: list[str]) -> T.StructType:
+    return T.StructType([f for f in schema.fields if f.name in names or f.name == CORRUPT])
 
 
-def parse_raw(value: Column) -> Column:
-    """Parse a message value keeping each field's JSON type (VARIANT).
-    ``NaN`` tokens are accepted as numbers."""
-    return F.from_json(one_json_value(value), RAW_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
+def parse_raw(value: Column, names: list[str] = PAYLOAD_NAMES) -> Column:
+    """Parse the named fields of a message value, keeping each one's JSON
+    type (VARIANT).  ``NaN`` tokens are accepted as numbers."""
+    return F.from_json(one_json_value(value), _only(RAW_SCHEMA, names), {"columnNameOfCorruptRecord": CORRUPT})
 
 
 def _kind(v: Column) -> Column:
@@ -125,9 +126,9 @@ CONVERT = {
 }
 
 
-def decoded_fields(raw: Column) -> list[Column]:
-    """The eighteen typed payload columns from a ``parse_raw`` result."""
-    return [CONVERT[k](raw[n]).cast(SPARK_TYPES[k]).alias(n) for n, k in PAYLOAD_FIELDS]
+def decoded_fields(raw: Column, names: list[str] = PAYLOAD_NAMES) -> list[Column]:
+    """The typed payload columns from a ``parse_raw`` result of these fields."""
+    return [CONVERT[k](raw[n]).cast(SPARK_TYPES[k]).alias(n) for n, k in PAYLOAD_FIELDS if n in names]
 
 
 # Typed parse for the common case: numbers, the timestamp object and the
@@ -142,9 +143,9 @@ FAST_SCHEMA = T.StructType(
 QUOTED_SPECIAL = r'"[+-]?(NaN|Infinity|INF)"'
 
 
-def parse_fast(value: Column) -> Column:
-    """Typed parse of a message value under ``FAST_SCHEMA``."""
-    return F.from_json(one_json_value(value), FAST_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
+def parse_fast(value: Column, names: list[str] = PAYLOAD_NAMES) -> Column:
+    """Typed parse of the named fields of a message value under ``FAST_SCHEMA``."""
+    return F.from_json(one_json_value(value), _only(FAST_SCHEMA, names), {"columnNameOfCorruptRecord": CORRUPT})
 
 
 def fast_is_exact(value: Column, fast: Column) -> Column:
@@ -153,8 +154,12 @@ def fast_is_exact(value: Column, fast: Column) -> Column:
     return fast.isNotNull() & fast[CORRUPT].isNull() & ~F.coalesce(value.rlike(QUOTED_SPECIAL), F.lit(False))
 
 
-def fast_fields(fast: Column) -> list[Column]:
-    return [(_as_text(fast[n]) if k == "string" else fast[n]).cast(SPARK_TYPES[k]).alias(n) for n, k in PAYLOAD_FIELDS]
+def fast_fields(fast: Column, names: list[str] = PAYLOAD_NAMES) -> list[Column]:
+    return [
+        (_as_text(fast[n]) if k == "string" else fast[n]).cast(SPARK_TYPES[k]).alias(n)
+        for n, k in PAYLOAD_FIELDS
+        if n in names
+    ]
 
 
 def is_decodable(value: Column, raw: Column) -> Column:

@@ -35,10 +35,10 @@ def pad_branch(c: Column, width: int = 4) -> Column:
 
 def branch_number(c: Column) -> Column:
     """A branch compared as an integer: all-digit text becomes its value,
-    so ``417`` and ``0417`` are equal.  Other text keeps its own spelling so
-    that it only equals itself.  Returned as text to serve as a join key."""
+    so ``417`` and ``0417`` are equal.  Other text only equals itself.
+    Returned as text to serve as a join key, with a mark for each kind."""
     stripped = F.regexp_replace(c, r"^0+(?=[0-9])", "")
-    return F.when(c.rlike(r"^[0-9]+$"), F.concat(F.lit("#"), stripped)).otherwise(c)
+    return F.when(c.rlike(r"^[0-9]+$"), F.concat(F.lit("#"), stripped)).otherwise(F.concat(F.lit("="), c))
 
 
 @pandas_udf(StringType())

@@ -88,6 +88,14 @@ def company_score_summary(spark: SparkSession, folder: str, as_of=None) -> DataF
     return contracts.company_score_summary(_docs(spark, folder), as_of)
 
 
+def store_company_scores(spark: SparkSession, folder: str, table: str = "company_scores", path: str | None = None, as_of=None) -> DataFrame:
+    """Keep the scores per company as catalog table ``table``, with its files
+    in ``path``, so that others can query it by name; returns the table."""
+    from lastro.sinks.files import write_table
+
+    return write_table(company_score_summary(spark, folder, as_of), table, path or scratch_path(spark, "company-scores"))
+
+
 def early_settlement_summary(spark: SparkSession, folder: str) -> DataFrame:
     return contracts.early_settlement_summary(_docs(spark, folder))
 
@@ -124,7 +132,7 @@ def approx_payment_quantiles_by_product(spark: SparkSession, folder: str, accura
 
 def document_catalog_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.document_catalog_reconciliation(
-        contracts.latest_documents(_docs(spark, folder)), _loans(spark, folder)
+        contracts.latest_documents(_docs(spark, folder), ["cnpj_empresa", "valor_operacao"]), _loans(spark, folder)
     )
 
 

@@ -16,15 +16,3 @@ def with_computed_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
     it is computed.
     """
     return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
-
-
-def project_rename(df: DataFrame, mapping: dict[str, str] | list[tuple[str, str]]) -> DataFrame:
-    """Pick, order and rename columns: ``[(source, target), ...]``."""
-    pairs = mapping.items() if isinstance(mapping, dict) else mapping
-    return df.select(*[F.col(a).alias(b) for a, b in pairs])
-
-
-def flatten_struct(df: DataFrame, column: str) -> DataFrame:
-    """Expand one level of a struct column into top-level columns; inner
-    structs and arrays stay whole."""
-    return df.select(f"{column}.*")

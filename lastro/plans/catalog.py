@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from lastro.functions.dates import parse_iso_date
 from lastro.functions.ids import valid_cnpj
 from lastro.functions.text import branch_number, digits_only
+from lastro.operators.stored import stored
+from lastro.sinks.files import replace_parquet
 
 CONTRACT_COLUMNS = [
     "numero_contrato",
@@ -34,11 +36,6 @@ CONTRACT_COLUMNS = [
 ]
 
 
-
-def _zero():
-    return F.lit(0).cast("decimal(38,2)")
-
-
 def newest_per_key(df: DataFrame, key: str, order: str, columns: list[str]) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order``.
 
@@ -185,9 +182,7 @@ def validate_loan_contracts(loans: DataFrame, products: DataFrame) -> DataFrame:
 def quarantine_invalid_contracts(loans: DataFrame, products: DataFrame, target: str) -> DataFrame:
     """Write failing loads with their reasons to a quarantine folder
     (replacing its content) and return the folder read back."""
-    bad = validate_loan_contracts(loans, products)
-    bad.write.mode("overwrite").parquet(target)
-    return loans.sparkSession.read.parquet(target)
+    return replace_parquet(validate_loan_contracts(loans, products), target)
 
 
 # ----------------------------------------------------------- cross checks
@@ -200,23 +195,28 @@ def contracts_with_holders(loans: DataFrame, holders: DataFrame) -> DataFrame:
     Accounts match on the raw ``conta`` and on the branch read as an
     integer.  Both answers are lookups against de-duplicated key sets
     (accounts; account and holder id), so each contract meets at most one
-    row and nothing is aggregated afterwards: adaptive execution may split
-    the partition of a hot account freely, or broadcast a small key set.
+    row.  The reduced sides are stored before the joins: adaptive execution
+    splits a hot account only where nothing is aggregated between a shuffle
+    and its join.
     """
-    cur = current_contracts(loans).select(
-        "numero_contrato",
-        "agencia_cliente",
-        "conta_cliente",
-        branch_number(F.col("agencia_cliente")).alias("_ag"),
-        digits_only(F.col("cnpj_empresa")).alias("_holder"),
+    cur = stored(
+        current_contracts(loans).select(
+            "numero_contrato",
+            "agencia_cliente",
+            "conta_cliente",
+            branch_number(F.col("agencia_cliente")).alias("_ag"),
+            digits_only(F.col("cnpj_empresa")).alias("_holder"),
+        ),
+        "contract-accounts",
     )
     h = holders.select(
         branch_number(F.col("agencia")).alias("_ag"),
         F.col("conta").alias("conta_cliente"),
         digits_only(F.col("cnpj")).alias("_holder"),
     )
-    accounts = h.select("_ag", "conta_cliente").distinct().withColumn("_found", F.lit(True))
-    pairs = h.where(F.col("_holder").isNotNull()).distinct().withColumn("_is_holder", F.lit(True))
+    pairs = stored(h.distinct(), "account-holders")
+    accounts = stored(pairs.select("_ag", "conta_cliente").distinct(), "accounts").withColumn("_found", F.lit(True))
+    pairs = pairs.where(F.col("_holder").isNotNull()).withColumn("_is_holder", F.lit(True))
     out = cur.join(accounts, ["_ag", "conta_cliente"], "left").join(pairs, ["_ag", "conta_cliente", "_holder"], "left")
     return out.select(
         "numero_contrato",
@@ -259,12 +259,17 @@ def document_catalog_reconciliation(latest_docs: DataFrame, loans: DataFrame) ->
 
 
 def outcome_counts_by_branch(labels: DataFrame, loans: DataFrame) -> DataFrame:
-    """File outcomes counted per branch of the catalog's current contract."""
+    """File outcomes counted per branch of the catalog's current contract.
+
+    Labels are counted per contract number before the join, so the many files
+    without a number meet it as a few rows.
+    """
     branch = current_contracts(loans).select("numero_contrato", "agencia_cliente")
+    counted = labels.groupBy("numero_contrato", "outcome").agg(F.count(F.lit(1)).alias("n"))
     return (
-        labels.join(branch, "numero_contrato", "left")
+        counted.join(branch, "numero_contrato", "left")
         .groupBy("agencia_cliente", "outcome")
-        .agg(F.count(F.lit(1)).alias("n_files"))
+        .agg(F.sum("n").alias("n_files"))
     )
 
 

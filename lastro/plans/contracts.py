@@ -20,6 +20,7 @@ from lastro.functions.amounts import dot_decimal_cents
 from lastro.functions.dates import date_text, parse_year_day_month
 from lastro.functions.text import dict_text, none_text, plain_double_text
 from lastro.operators.columns import with_computed_once
+from lastro.operators.stored import stored
 
 LANDING_PREFIX = "landing/contratos/"
 NAME_MARK = ".json"
@@ -110,15 +111,19 @@ def _doc_field(name: str) -> Column:
     return F.when(~F.col("malformed"), F.col("doc")[name])
 
 
-def _typed_documents(listing: DataFrame, prefix: str = LANDING_PREFIX) -> DataFrame:
-    docs = parsed(listing, prefix).select(
+def _text_documents(listing: DataFrame, prefix: str = LANDING_PREFIX, *more: Column) -> DataFrame:
+    return parsed(listing, prefix).select(
         "doc_path",
         "modified_at",
         "malformed",
         _doc_field("numero_contrato").alias("numero_contrato"),
         *[_doc_field(c).alias(c) for c in D.TEXT_FIELDS],
-        _doc_field("pagamentos").alias("_raw_payments"),
+        *more,
     )
+
+
+def _typed_documents(listing: DataFrame, prefix: str = LANDING_PREFIX) -> DataFrame:
+    docs = _text_documents(listing, prefix, _doc_field("pagamentos").alias("_raw_payments"))
     typed = with_computed_once(docs, D.typed_payments(F.col("_raw_payments")), "pagamentos")
     return typed.drop("_raw_payments")
 
@@ -229,17 +234,18 @@ def contract_payment_lines(listing: DataFrame, prefix: str = LANDING_PREFIX) ->
     return _payment_lines(docs)
 
 
-def latest_documents(listing: DataFrame, prefix: str = LANDING_PREFIX) -> DataFrame:
+def latest_documents(listing: DataFrame, fields: list[str], prefix: str = LANDING_PREFIX) -> DataFrame:
     """The newest readable file per contract number (greatest modified_at,
-    then greatest doc_path) with its parsed fields and the number of
+    then greatest doc_path) with the parsed ``fields`` and the number of
     candidate files.
 
     Each document is parsed once.  ``max_by`` aggregates partially on the
     map side, so a task ships at most one candidate per contract into the
     shuffle, however many copies and redeliveries it read.
     """
-    docs = _typed_documents(listing, prefix).where(~F.col("malformed") & F.col("numero_contrato").isNotNull())
-    payload = F.struct("doc_path", "modified_at", *D.TEXT_FIELDS, "pagamentos")
+    docs = _typed_documents(listing, prefix) if "pagamentos" in fields else _text_documents(listing, prefix)
+    docs = docs.where(~F.col("malformed") & F.col("numero_contrato").isNotNull())
+    payload = F.struct("doc_path", "modified_at", *fields)
     best = docs.groupBy("numero_contrato").agg(
         F.max_by(payload, F.struct("modified_at", "doc_path")).alias("best"),
         F.count(F.lit(1)).alias("n_files"),
@@ -250,12 +256,13 @@ def latest_documents(listing: DataFrame, prefix: str = LANDING_PREFIX) -> DataFr
 def latest_contract_documents(listing: DataFrame, prefix: str = LANDING_PREFIX) -> DataFrame:
     """Pick the newest parseable file per contract number so that copies
     and redeliveries count once."""
-    return latest_documents(listing, prefix).select("numero_contrato", "doc_path", "modified_at", "n_files")
+    return latest_documents(listing, [], prefix).select("numero_contrato", "doc_path", "modified_at", "n_files")
 
 
 def latest_payment_lines(listing: DataFrame, prefix: str = LANDING_PREFIX) -> DataFrame:
     """``contract_payment_lines`` of each contract's newest file."""
-    return _payment_lines(latest_documents(listing, prefix).where(F.col("pagamentos").isNotNull()))
+    latest = latest_documents(listing, ["cnpj_empresa", "pagamentos"], prefix)
+    return _payment_lines(latest.where(F.col("pagamentos").isNotNull()))
 
 
 # --------------------------------------------------------------- summaries
@@ -307,13 +314,17 @@ def duplicate_contract_documents(listing: DataFrame, prefix: str = LANDING_PREFI
 
     Files are grouped on the SHA-256 digest of the body (treated as the
     body's identity), so the shuffle moves 32-byte keys and paths instead of
-    whole documents.  The group statistics are joined back on the digest.
+    whole documents.  Digests are stored, so each body is read once, and so
+    are the group statistics joined back to them: adaptive execution can then
+    split the files of a very large group.
     """
-    files = selected_files(listing, prefix).select("doc_path", F.sha2(F.col("body"), 256).alias("digest"))
-    groups = (
+    digests = selected_files(listing, prefix).select("doc_path", F.sha2(F.col("body"), 256).alias("digest"))
+    files = stored(digests, "document-digests")
+    groups = stored(
         files.groupBy("digest")
         .agg(F.min("doc_path").alias("group_path"), F.count(F.lit(1)).alias("group_size"))
-        .where(F.col("group_size") >= 2)
+        .where(F.col("group_size") >= 2),
+        "document-groups",
     )
     return files.join(groups, "digest").select("doc_path", "group_path", "group_size")
 

@@ -37,12 +37,14 @@ def holder_name_conflicts(holders: DataFrame) -> DataFrame:
     """Holder ids recorded under more than one name.
 
     Names are compared in a canonical form (NFC, trimmed, single spaces,
-    lower case).  Distinct (id, form) pairs are reduced first, so the
-    final grouping only sees one row per spelling.
+    lower case).  Rows are reduced to distinct (id, name) pairs before the
+    Python step and to distinct forms after it.
     """
     forms = (
         holders.where(F.col("cnpj").isNotNull() & F.col("nome").isNotNull())
-        .select(digits_only(F.col("cnpj")).alias("cnpj"), F.lower(clean_name(F.col("nome"))).alias("form"))
+        .select(digits_only(F.col("cnpj")).alias("cnpj"), "nome")
+        .distinct()
+        .select("cnpj", F.lower(clean_name(F.col("nome"))).alias("form"))
         .distinct()
     )
     grouped = forms.groupBy("cnpj").agg(F.count(F.lit(1)).alias("n"), F.collect_list("form").alias("names"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from lastro.functions.dates import parse_iso_date
 from lastro.functions.ids import valid_cnpj
 from lastro.functions.text import digits_only
+from lastro.operators.stored import stored
 from lastro.plans.catalog import current_contracts
 
 LABEL = "inadimplente_12m"
@@ -44,17 +45,20 @@ CATEGORICAL = ["familia_c", "codigo_c"]
 
 def features(loans: DataFrame, products: DataFrame) -> DataFrame:
     """Model features for every current contract (label kept alongside)."""
-    cur = current_contracts(loans).withColumn("_code", F.trim("codigo_modalidade"))
+    company = digits_only(F.col("cnpj_empresa"))
+    cur = stored(
+        current_contracts(loans).withColumns({"_code": F.trim("codigo_modalidade"), "_company": company}), "risk-contracts"
+    )
     prod = products.select(F.col("codigo_modalidade").alias("_code"), "familia", "prazo_max_meses")
     rows = cur.join(prod, "_code", "left")
     signed = parse_iso_date(F.col("data_contratacao"))
     due = parse_iso_date(F.col("data_vencimento"))
     term = F.months_between(due, signed)
-    company = digits_only(F.col("cnpj_empresa"))
-    per_company = cur.groupBy(digits_only(F.col("cnpj_empresa")).alias("_company")).agg(
-        F.count(F.lit(1)).cast("double").alias("company_contracts")
+    # Stored, so that the join can split the rows of a very large company.
+    per_company = stored(
+        cur.groupBy("_company").agg(F.count(F.lit(1)).cast("double").alias("company_contracts")), "risk-companies"
     )
-    rows = rows.withColumn("_company", company).join(per_company, "_company", "left")
+    rows = rows.join(per_company, "_company", "left")
     return rows.select(
         "numero_contrato",
         F.col(LABEL).cast("double").alias("label"),
@@ -94,7 +98,7 @@ def split_by_number(feats: DataFrame, holdout_mod: int = 5) -> tuple[DataFrame,
 def default_risk_model(loans: DataFrame, products: DataFrame, model_path: str, seed: int = 7) -> DataFrame:
     """Train on contracts not divisible by 5, save the model to
     ``model_path`` and return ``p_default`` for the held-out contracts."""
-    feats = features(loans, products)
+    feats = stored(features(loans, products), "risk-features")
     train, held = split_by_number(feats)
     model = pipeline(seed).fit(train.where(F.col("label").isNotNull()))
     model.write().overwrite().save(model_path)

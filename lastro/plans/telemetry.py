@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lastro.functions import telemetry as TM
 from lastro.functions.dates import utc_micros
 from lastro.operators.columns import with_computed_once
+from lastro.sinks.files import replace_parquet
 
 POSITION = ["msg_partition", "msg_offset"]
 MS_PER_HOUR = 3_600_000
@@ -23,6 +24,8 @@ MS_PER_DAY = 86_400_000
 # Ordered per-serial scans are cut into buckets of this many milliseconds of
 # event time, so one serial's history is spread over many tasks.
 SCAN_BUCKET_MS = MS_PER_HOUR
+# Payload fields of the latest state per serial number.
+STATE_FIELDS = ["SNR", "Timestamp", "TTNR", "State", "T3", "pT"]
 
 
 def with_raw(messages: DataFrame) -> DataFrame:
@@ -30,21 +33,22 @@ def with_raw(messages: DataFrame) -> DataFrame:
     return with_computed_once(messages, TM.parse_raw(F.col("value")), "raw")
 
 
-def with_payload(messages: DataFrame) -> DataFrame:
-    """Messages with the decoded payload struct in ``p``.
+def with_payload(messages: DataFrame, names: list[str] = TM.PAYLOAD_NAMES) -> DataFrame:
+    """Messages with the decoded payload fields ``names`` in struct ``p``;
+    the parser skips the others.
 
     Most messages are decoded by one typed parse.  Only a message whose
     typed parse reports a JSON type mismatch (or holds quoted special
     numbers) is parsed again with every field as VARIANT and decoded field
     by field.  Each step is computed once per row.
     """
-    fast = with_computed_once(messages, TM.parse_fast(F.col("value")), "_fast")
+    fast = with_computed_once(messages, TM.parse_fast(F.col("value"), names), "_fast")
     flagged = with_computed_once(fast, TM.fast_is_exact(F.col("value"), F.col("_fast")), "_exact")
-    raw = with_computed_once(flagged, F.when(~F.col("_exact"), TM.parse_raw(F.col("value"))), "_raw")
+    raw = with_computed_once(flagged, F.when(~F.col("_exact"), TM.parse_raw(F.col("value"), names)), "_raw")
     payload = F.when(
-        F.col("_exact"), F.struct(*TM.fast_fields(F.col("_fast")), F.lit(True).alias("_decodable"))
+        F.col("_exact"), F.struct(*TM.fast_fields(F.col("_fast"), names), F.lit(True).alias("_decodable"))
     ).otherwise(
-        F.struct(*TM.decoded_fields(F.col("_raw")), TM.is_decodable(F.col("value"), F.col("_raw")).alias("_decodable"))
+        F.struct(*TM.decoded_fields(F.col("_raw"), names), TM.is_decodable(F.col("value"), F.col("_raw")).alias("_decodable"))
     )
     out = with_computed_once(raw, payload, "p")
     return out.drop("_fast", "_exact", "_raw")
@@ -55,11 +59,11 @@ def decode_telemetry(messages: DataFrame) -> DataFrame:
     return with_payload(messages).select(*[F.col("p")[n].alias(n) for n in TM.PAYLOAD_NAMES])
 
 
-def decoded_with_position(messages: DataFrame, extra: list[str] = ()) -> DataFrame:
-    """Decodable messages with their position, arrival and payload."""
-    r = with_payload(messages)
+def decoded_with_position(messages: DataFrame, names: list[str] = TM.PAYLOAD_NAMES, extra: list[str] = ()) -> DataFrame:
+    """Decodable messages with their position, arrival and the payload fields ``names``."""
+    r = with_payload(messages, names)
     return r.where(F.col("p._decodable")).select(
-        *POSITION, "received_at", *extra, *[F.col("p")[n].alias(n) for n in TM.PAYLOAD_NAMES]
+        *POSITION, "received_at", *extra, *[F.col("p")[n].alias(n) for n in names]
     )
 
 
@@ -82,8 +86,7 @@ def split_valid(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 def write_quarantine(messages: DataFrame, target: str) -> DataFrame:
     """Write rejected messages with their reason to a quarantine folder
     (replacing its content) and return it read back."""
-    quarantine_telemetry(messages).write.mode("overwrite").parquet(target)
-    return messages.sparkSession.read.parquet(target)
+    return replace_parquet(quarantine_telemetry(messages), target)
 
 
 def encode_telemetry(messages: DataFrame) -> DataFrame:
@@ -95,7 +98,7 @@ def encode_telemetry(messages: DataFrame) -> DataFrame:
 
 def dedupe_telemetry(messages: DataFrame) -> DataFrame:
     """The first delivery (arrival, then position) of each payload ``_id``."""
-    d = decoded_with_position(messages, ["value"]).where(F.col("_id").isNotNull())
+    d = decoded_with_position(messages, ["_id"], ["value"]).where(F.col("_id").isNotNull())
     first = d.groupBy("_id").agg(
         F.min_by(F.struct("msg_partition", "msg_offset", "received_at", "value"), F.struct("received_at", *POSITION)).alias("m")
     )
@@ -109,8 +112,8 @@ def deduped_decoded(messages: DataFrame, columns: list[str] = TM.PAYLOAD_NAMES)
     ``min_by`` (partially aggregated), carrying only the needed decoded
     fields through the shuffle instead of the raw text.
     """
-    d = decoded_with_position(messages).where(F.col("_id").isNotNull())
     keep = [c for c in columns if c != "_id"]
+    d = decoded_with_position(messages, ["_id", *keep]).where(F.col("_id").isNotNull())
     first = d.groupBy("_id").agg(
         F.min_by(F.struct(*keep), F.struct("received_at", *POSITION)).alias("m")
     )
@@ -133,7 +136,7 @@ def latest_by_serial(decoded: DataFrame) -> DataFrame:
 
 
 def telemetry_latest_by_serial(messages: DataFrame) -> DataFrame:
-    return latest_by_serial(decoded_with_position(messages))
+    return latest_by_serial(decoded_with_position(messages, STATE_FIELDS))
 
 
 def _clean(c: str) -> F.Column:
@@ -160,7 +163,7 @@ def telemetry_hourly_stats(messages: DataFrame) -> DataFrame:
 def telemetry_arrival_lag(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Arrival lag (seconds from event time to arrival, UTC) per serial:
     exact count and maximum, approximate median and 90th percentile."""
-    d = decoded_with_position(messages).where(F.col("SNR").isNotNull() & _event_ms().isNotNull())
+    d = decoded_with_position(messages, ["SNR", "Timestamp"]).where(F.col("SNR").isNotNull() & _event_ms().isNotNull())
     lag = ((utc_micros(F.col("received_at")) - _event_ms() * 1000) / 1e6).alias("lag")
     return d.select("SNR", lag).groupBy("SNR").agg(
         F.count(F.lit(1)).alias("n_messages"),
@@ -210,7 +213,7 @@ def telemetry_state_changes(messages: DataFrame) -> DataFrame:
 def telemetry_waveform_stats(messages: DataFrame) -> DataFrame:
     """Per message with a non-empty waveform: count, mean, min, max and
     population standard deviation of its non-NULL, non-NaN samples."""
-    d = decoded_with_position(messages).where(F.size("a_01X") > 0)
+    d = decoded_with_position(messages, ["a_01X"]).where(F.size("a_01X") > 0)
     good = F.filter("a_01X", lambda x: x.isNotNull() & ~F.isnan(x))
     s = d.select(*POSITION, good.alias("w"))
     n = F.size("w")
@@ -230,7 +233,7 @@ def telemetry_waveform_stats(messages: DataFrame) -> DataFrame:
 def telemetry_signal_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per part number: exact message count and approximate median and
     90th percentile of T3 and pT (NULL and NaN readings ignored)."""
-    d = decoded_with_position(messages).where(F.col("TTNR").isNotNull())
+    d = decoded_with_position(messages, ["TTNR", "T3", "pT"]).where(F.col("TTNR").isNotNull())
     return d.groupBy("TTNR").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.percentile_approx(_clean("T3"), 0.5, accuracy).alias("t3_p50"),
@@ -250,8 +253,7 @@ def archive_rows(messages: DataFrame) -> DataFrame:
 def archive_telemetry_by_day(messages: DataFrame, target: str) -> DataFrame:
     """Write decoded telemetry partitioned by event day (replacing the
     folder's content) and return the folder read back."""
-    archive_rows(messages).write.mode("overwrite").partitionBy("event_date").parquet(target)
-    return messages.sparkSession.read.parquet(target)
+    return replace_parquet(archive_rows(messages), target, ["event_date"])
 
 
 def telemetry_gaps(messages: DataFrame, min_gap_s: float = 900.0) -> DataFrame:
@@ -260,26 +262,28 @@ def telemetry_gaps(messages: DataFrame, min_gap_s: float = 900.0) -> DataFrame:
     stoppages.
 
     Like the state-change count, the ordered scan is cut into event-time
-    hours: gaps inside an hour come from a window over (serial, hour); each
-    hour hands its first and last event time to a small second pass that
-    finds the gaps spanning hour boundaries.
+    hours: a window over (serial, hour) finds the gaps inside an hour, of
+    which there are fewer than an hour holds gaps of that length.  Each hour
+    hands them, with its first and last event time, to a small second pass
+    that adds the gaps spanning hour boundaries.  Messages are read once.
     """
     d = deduped_decoded(messages, ["SNR", "Timestamp"]).where(
         F.col("SNR").isNotNull() & _event_ms().isNotNull()
     ).select("SNR", _event_ms().alias("ms"), F.floor(_event_ms() / SCAN_BUCKET_MS).alias("bucket"))
-    limit_ms = F.lit(min_gap_s * 1000.0)
-    in_day = Window.partitionBy("SNR", "bucket").orderBy("ms")
-    inside = (
-        d.select("SNR", F.lag("ms").over(in_day).alias("start_ms"), F.col("ms").alias("end_ms"))
-        .where((F.col("end_ms") - F.col("start_ms")) > limit_ms)
+
+    def gap(start: F.Column, end: F.Column) -> F.Column:
+        return F.when(end - start > min_gap_s * 1000.0, F.struct(start.alias("start_ms"), end.alias("end_ms")))
+
+    in_hour = Window.partitionBy("SNR", "bucket").orderBy("ms")
+    steps = d.select("SNR", "bucket", "ms", gap(F.lag("ms").over(in_hour), F.col("ms")).alias("gap"))
+    hours = steps.groupBy("SNR", "bucket").agg(
+        F.min("ms").alias("first_ms"), F.max("ms").alias("last_ms"), F.collect_list("gap").alias("inside")
     )
-    days = d.groupBy("SNR", "bucket").agg(F.min("ms").alias("first_ms"), F.max("ms").alias("last_ms"))
     across = Window.partitionBy("SNR").orderBy("bucket")
-    boundary = (
-        days.select("SNR", F.lag("last_ms").over(across).alias("start_ms"), F.col("first_ms").alias("end_ms"))
-        .where((F.col("end_ms") - F.col("start_ms")) > limit_ms)
+    before = gap(F.lag("last_ms").over(across), F.col("first_ms"))
+    gaps = hours.select("SNR", "inside", before.alias("before")).select(
+        "SNR", F.inline(F.array_compact(F.array_append("inside", F.col("before"))))
     )
-    gaps = inside.unionByName(boundary)
     return gaps.select(
         "SNR",
         F.timestamp_millis("start_ms").alias("gap_start"),

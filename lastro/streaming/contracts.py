@@ -9,11 +9,15 @@ restarted query resumes where it stopped.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lastro.plans import contracts as C
+from lastro.sinks import fs
 from lastro.sources.landing import landing_stream
 
 LISTING_SCHEMA = T.StructType(
@@ -26,6 +30,7 @@ LISTING_SCHEMA = T.StructType(
 )
 
 BATCH = "batch="
+DRAINED = ".drained"
 
 
 def listing_stream(spark: SparkSession, source: str, max_files: int | None = None, source_kind: str = "listing") -> DataFrame:
@@ -43,11 +48,27 @@ def listing_stream(spark: SparkSession, source: str, max_files: int | None = Non
     return reader.load(source)
 
 
-def _fixed_as_of(spark: SparkSession, as_of):
-    """Resolve the run date once so every batch of a run uses the same."""
+@contextmanager
+def _run_date(spark: SparkSession, checkpoint: str, as_of) -> Iterator[str]:
+    """The date that every batch of a run uses.
+
+    Unless the caller fixes it, it is the day on which the run began, noted
+    in ``<checkpoint>-runs``.  A run that was stopped before its source was
+    drained goes on with its date, even if it is resumed on another day.
+    """
     if as_of is not None:
-        return str(as_of)
-    return str(spark.sql("SELECT current_date()").first()[0])
+        yield str(as_of)
+        return
+    folder = f"{checkpoint}-runs"
+    names = fs.list_children(spark, folder)
+    runs = [n for n in names if not n.endswith(DRAINED)]
+    if runs and runs[-1] + DRAINED not in names:
+        run = f"{folder}/{runs[-1]}"
+    else:
+        run = f"{folder}/{len(runs) + 1:08d}"
+        fs.write_text(spark, run, str(spark.sql("SELECT current_date()").first()[0]))
+    yield fs.read_text(spark, run)
+    fs.write_text(spark, run + DRAINED, "")
 
 
 def score_contracts_stream(
@@ -68,9 +89,8 @@ def score_contracts_stream(
     mode, so a batch replayed after a failure replaces its own output
     instead of adding to it: every file lands exactly once.
     """
-    run_date = _fixed_as_of(spark, as_of)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, run_date: str, batch_id: int) -> None:
         labels = C.labelled(batch, run_date).persist()
         try:
             scored = C.score_records(labels.where(F.col("outcome") == "scored"))
@@ -80,14 +100,15 @@ def score_contracts_stream(
         finally:
             labels.unpersist()
 
-    q = (
-        listing_stream(spark, source, max_files, source_kind)
-        .writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    with _run_date(spark, checkpoint, as_of) as run_date:
+        q = (
+            listing_stream(spark, source, max_files, source_kind)
+            .writeStream.foreachBatch(lambda batch, batch_id: handle(batch, run_date, batch_id))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        q.awaitTermination()
 
 
 def read_batches(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
@@ -109,20 +130,21 @@ def paced_publish_scores(
 ) -> None:
     """Publish score messages as a paced stream and stop once drained.
 
-    At most ``max_files`` listing files enter each micro-batch and one batch
-    starts per ``interval``; the checkpoint makes restarts resume without
+    At most ``max_files`` source files enter each micro-batch (contract
+    files, or deliveries of listing rows, whose size then sets the pace) and
+    one batch starts per ``interval``; the checkpoint makes restarts resume without
     losing or repeating files.  With ``sink_format="kafka"`` the options
     name the brokers; any sink that accepts ``topic`` and ``value`` columns
     (a file format, for instance) can stand in.
     """
-    run_date = _fixed_as_of(spark, as_of)
-    scores = C.score_contracts(listing_stream(spark, source, max_files, source_kind), run_date)
-    messages = C.score_messages(scores, topic, "dict")
-    w = messages.writeStream.format(sink_format).option("checkpointLocation", checkpoint)
-    for k, v in (sink_options or {}).items():
-        w = w.option(k, v)
-    q = w.trigger(processingTime=interval).start()
-    try:
-        q.processAllAvailable()
-    finally:
-        q.stop()
+    with _run_date(spark, checkpoint, as_of) as run_date:
+        scores = C.score_contracts(listing_stream(spark, source, max_files, source_kind), run_date)
+        messages = C.score_messages(scores, topic, "dict")
+        w = messages.writeStream.format(sink_format).option("checkpointLocation", checkpoint)
+        for k, v in (sink_options or {}).items():
+            w = w.option(k, v)
+        q = w.trigger(processingTime=interval).start()
+        try:
+            q.processAllAvailable()
+        finally:
+            q.stop()
