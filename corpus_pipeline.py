@@ -36,8 +36,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 bytes or more that an earlier document has; documents of which nothing is left go."""
-    cut = passage_dedup.without_repeated_passages(docs, width=50)
-    text = F.when(F.col("n_removed") > 0, passage_dedup.readable("kept")).otherwise(F.col("text"))
+    cut = passage_dedup.without_repeated_passages(docs, width=50, as_text=True)
+    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
     cut = cut.where("n_removed < n_bytes OR n_bytes = 0").withColumn("text", text)
     return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 

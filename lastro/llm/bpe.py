@@ -21,7 +21,7 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -376,7 +376,7 @@ class Codec:
             number[where] = [self.long[w] for w in words]
         return number
 
-    def encode(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """Token ids of each text in turn; null counts as empty.  Works through blocks of texts, so that memory stays bounded."""
         block, chars = [], 0
         for t in texts:
@@ -431,7 +431,7 @@ def encoded_digests(docs: DataFrame, vocabulary: str, key: str = "doc_id", text:
         c = codec(vocabulary)
         for batch in batches:
             n, ids_sha, text_sha = [], [], []
-            for ids in c.encode(batch.column("text").to_pylist()):
+            for ids in c.encode(t.as_py() for t in batch.column("text")):
                 ids = ids.tolist()
                 n.append(len(ids))
                 ids_sha.append(hashlib.sha256(b",".join(map(c.decimal.__getitem__, ids))).hexdigest())

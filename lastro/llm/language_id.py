@@ -29,7 +29,7 @@ UNKNOWN = "und"
 CHANCE = DIMENSIONS**-0.5
 # More different values than languages have codes mean another kind of column.
 MAX_LANGUAGES = 10_000
-BLOCK_CHARS, RUNS_AT_ONCE, TEXTS_AT_ONCE = 1_000_000, 4096, 256
+BLOCK_CHARS, RUNS_AT_ONCE, TEXTS_AT_ONCE = 500_000, 2048, 256
 
 
 @functools.cache

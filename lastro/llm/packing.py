@@ -116,7 +116,7 @@ def packed_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, end
             number = 0
             for batch in batches:
                 keys = batch.column("doc_id").to_pylist()
-                for key, ids in zip(keys, c.encode(batch.column("text").to_pylist())):
+                for key, ids in zip(keys, c.encode(t.as_py() for t in batch.column("text"))):
                     ids = np.append(ids, np.int32(end_id)).astype("<i4")
                     held[number] = [key, ids, len(ids)]
                     number += 1

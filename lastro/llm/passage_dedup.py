@@ -25,12 +25,11 @@ import uuid
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -335,7 +334,7 @@ def _answer_strings(width: int):
     return answer
 
 
-def _cut(width: int, schema: pa.Schema):
+def _cut(width: int, schema: pa.Schema, as_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expand = zstandard.ZstdDecompressor().decompress
         for batch in batches:
@@ -365,22 +364,26 @@ def _cut(width: int, schema: pa.Schema):
                 starts[bounds[:-1][bounds[:-1] < len(starts)]] = removed[bounds[:-1][bounds[:-1] < len(starts)]]
                 spans = np.r_[0, np.cumsum(starts)]
                 n_removed = total[bounds[1:]] - total[bounds[:-1]]
-                left = np.r_[0, np.cumsum(np.diff(bounds) - n_removed)].astype(np.int32)
+                if as_text and len(removed):  # what is left of a character goes with the rest of it
+                    character = np.flatnonzero(np.r_[True, (w.flat[1 : len(removed)] & 0xC0) != 0x80])
+                    removed = np.repeat(np.logical_or.reduceat(removed, character), np.diff(np.r_[character, len(removed)]))
+                left = (bounds - np.r_[0, np.cumsum(removed)][bounds]).astype(np.int32)
                 kept = pa.Array.from_buffers(
-                    pa.binary(), docs.num_rows, [None, pa.py_buffer(left.tobytes()), pa.py_buffer(w.flat[: len(removed)][~removed].tobytes())]
+                    pa.string() if as_text else pa.binary(), docs.num_rows, [None, pa.py_buffer(left.tobytes()), pa.py_buffer(w.flat[: len(removed)][~removed].tobytes())]
                 )
-                more = [kept, np.diff(bounds), n_removed, spans[bounds[1:]] - spans[bounds[:-1]]]
+                more = [kept.cast(schema.field("kept").type), np.diff(bounds), n_removed, spans[bounds[1:]] - spans[bounds[:-1]]]
                 own = [docs.column(f.name).cast(f.type) for f in schema if f.name not in RESULTS]
                 yield pa.RecordBatch.from_arrays([*own, *(pa.array(x) for x in more)], schema=schema)
 
     return run
 
 
-def without_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
+def without_repeated_passages(docs: DataFrame, width: int = 50, as_text: bool = False) -> DataFrame:
     """Cut out every byte in a string of ``width`` bytes that also starts in a document with a smaller id.
 
     ``docs`` needs an integer ``doc_id`` and ``text``; all columns are kept.
-    Adds ``kept`` (the remaining UTF-8 bytes; a cut may split a character),
+    Adds ``kept`` (the remaining UTF-8 bytes; a cut may split a character, and
+    with ``as_text`` the column is a string without such split characters),
     ``n_bytes``, ``n_removed`` and ``n_spans`` (removed runs), in place of
     columns of these names.  Strings are judged on the input, overlaps count,
     and none crosses two documents.  A null text counts as empty.  A null
@@ -403,15 +406,5 @@ def without_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
     strings = stored(answered(anchors).mapInArrow(_send_strings(width, bits), kind), "passage-strings")
     found = strings.where("bucket >= 0").groupBy("bucket").applyInArrow(_answer_strings(width), reply)
     notes = strings.where("bucket < 0").select("block", "bucket", "data")
-    schema = StructType([*docs.schema.fields, *StructType.fromDDL("kept binary, n_bytes long, n_removed long, n_spans long").fields])
-    return answered(notes.union(found)).mapInArrow(_cut(width, to_arrow_schema(schema)), schema)
-
-
-def readable(kept: str) -> Column:
-    """The bytes in column ``kept`` as text, without characters of which a cut has left a part."""
-
-    @F.pandas_udf("string")
-    def decode(data: pd.Series) -> pd.Series:
-        return data.map(lambda b: None if b is None else bytes(b).decode("utf-8", "ignore"))
-
-    return decode(kept)
+    schema = StructType([*docs.schema.fields, *StructType.fromDDL(f"kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long").fields])
+    return answered(notes.union(found)).mapInArrow(_cut(width, to_arrow_schema(schema), as_text), schema)

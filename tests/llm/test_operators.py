@@ -139,9 +139,19 @@ def test_repeated_passages(docs, none, texts):
     rows = passage_dedup.without_repeated_passages(docs).collect()
     assert {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in rows} == expected
     assert {r.doc_id: r.text for r in rows} == dict(enumerate(texts))
+    rows = passage_dedup.without_repeated_passages(docs, as_text=True).collect()
+    assert {r.doc_id: (r.kept, r.n_removed) for r in rows} == {i: (e[0].decode(), e[2]) for i, e in expected.items()}
     assert passage_dedup.without_repeated_passages(none).count() == 0
 
 
+def test_cuts_leave_no_part_of_a_character(spark):
+    # the second bytes of é and ѩ are equal, so the shared string begins inside a character
+    shared = "x" * 60
+    docs = spark.createDataFrame([(1, "aé" + shared), (2, "bѩ" + shared + "ü")], "doc_id int, text string")
+    rows = {r.doc_id: r for r in passage_dedup.without_repeated_passages(docs, as_text=True).collect()}
+    assert (rows[1].kept, rows[2].kept, rows[2].n_removed) == ("aé" + shared, "bü", 61)
+
+
 def test_suffix_order():
     rng = random.Random(3)
     text = bytes(rng.choice(b"ab\0") for _ in range(3000)) + b"a" * 200
