@@ -200,4 +200,7 @@ def one_of_each_group(docs: DataFrame, shingle: int = 3, radius: int = 3) -> Dat
     groups = near_duplicate_groups(docs, shingle, radius)
     name = free_prefix(docs) + "dropped"
     dropped = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(name)).distinct()
+    # Once stored, the ids have a known size.  Where it is small, Spark sends
+    # them to the texts; otherwise it joins by merging.
+    dropped = stored(dropped, "simhash-dropped")
     return docs.join(dropped, docs["doc_id"] == dropped[name], "left_anti")
