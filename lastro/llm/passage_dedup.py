@@ -173,7 +173,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
             for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
                 if a < b:
                     sink = pa.BufferOutputStream()
-                    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as out:
                         out.write_batch(batch.slice(a, b - a))
                     yield _batch([(number, sink.getvalue().to_pybytes())], ["block", "data"])
                     number += 1
