@@ -2,23 +2,24 @@
 
 A rule names a host suffix and a path prefix.  Where no rule fits, one
 Aho-Corasick automaton finds all terms of the vocabulary in the URL.  A hit
-counts only between boundaries, so that ``sex`` does not hit ``essex``.  One
-strict term rejects the URL, and so do several different soft ones.
+begins at a boundary, so that ``sex`` does not hit ``essex``, and ends at one
+unless the vocabulary lets the term stand for longer words too.  One strict
+term rejects the URL, and so do several different soft ones.  The vocabulary
+is in ``url_terms.txt``, which also explains its form.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable
+from importlib.resources import files
 
 import ahocorasick
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Terms that alone reject a URL.
-STRICT_TERMS = ["porn", "xxx", "adult-x", "casino", "casino-win", "cheap-pills", "viagra", "escort", "warez"]
-# Terms that reject a URL when several different ones occur.
-SOFT_TERMS = ["adult", "ads", "bet", "cheap", "dating", "free", "nude", "pills", "poker", "sex", "track", "win"]
+# Different soft terms that reject a URL.
 SOFT_LIMIT = 2
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -47,44 +48,71 @@ def longest_rule(host: Column, path: Column, rules: Iterable[tuple[str, str]]) -
     return out
 
 
+def listed_terms() -> dict[str, list[str]]:
+    """The terms of ``url_terms.txt``, by the name of their section."""
+    terms, section = defaultdict(list), ""
+    for line in files(__package__).joinpath("url_terms.txt").read_text("utf-8").splitlines():
+        if line.startswith("["):
+            section = line.strip("[]")
+        elif line and not line.startswith("#"):
+            terms[section].append(line)
+    return terms
+
+
 class Vocabulary:
-    """Counts different strict and soft terms of a text between boundaries."""
+    """Counts different strict and soft terms of a text.
+
+    A term is one or more spellings with spaces between; they count once.
+    """
 
-    def __init__(self, strict: Iterable[str], soft: Iterable[str]):
+    def __init__(self, strict: Iterable[str], soft: Iterable[str], harmless: Iterable[str] = ()):
         self.automaton = ahocorasick.Automaton()
-        for weight, terms in (("soft", soft), ("strict", strict)):
+        found = defaultdict(list)
+        for weight, terms in (("soft", soft), ("strict", strict), ("harmless", harmless)):
             for term in terms:
-                self.automaton.add_word(term.lower(), (weight, term.lower()))
+                for word in term.lower().split():
+                    found[word.removesuffix("*")].append((weight, term, word.endswith("*")))
+        for word, meanings in found.items():
+            self.automaton.add_word(word, (len(word), meanings))
         if len(self.automaton):
             self.automaton.make_automaton()
 
     def count(self, text: str) -> tuple[int, int]:
         text = text.lower()
-        found = set()
-        for last, (weight, term) in self.automaton.iter(text) if len(self.automaton) else ():
-            begin = last + 1 - len(term)
-            if (not begin or not text[begin - 1].isalnum()) and not text[last + 1 : last + 2].isalnum():
-                found.add((weight, term))
-        strict = sum(weight == "strict" for weight, _ in found)
-        return strict, len(found) - strict
+        found, harmless = set(), set()
+        for last, (length, meanings) in self.automaton.iter(text) if len(self.automaton) else ():
+            begin = last + 1 - length
+            if begin and text[begin - 1].isalnum():
+                continue
+            ends = not text[last + 1 : last + 2].isalnum()
+            for weight, term, longer in meanings:
+                if ends or longer:
+                    found.add((begin, weight, term))
+                    if weight == "harmless":
+                        harmless.add(begin)
+        terms = {(weight, term) for begin, weight, term in found if begin not in harmless}
+        strict = sum(weight == "strict" for weight, _ in terms)
+        return strict, len(terms) - strict
 
 
 def judged_urls(
     pages: DataFrame,
     rules: Iterable[tuple[str, str]] = (),
-    strict: Iterable[str] = STRICT_TERMS,
-    soft: Iterable[str] = SOFT_TERMS,
+    strict: Iterable[str] | None = None,
+    soft: Iterable[str] | None = None,
     soft_limit: int = SOFT_LIMIT,
 ) -> DataFrame:
     """Judge every URL.
 
     ``pages`` needs ``page_id`` and ``url``; other columns are not read.
-    ``rules`` are pairs of rule and verdict, ``allow`` or ``block``.  Returns
+    ``rules`` are pairs of rule and verdict, ``allow`` or ``block``.  ``strict``
+    and ``soft`` replace the listed terms of that weight.  Returns
     ``page_id``, ``host``, ``path``, ``rule`` (null if none fits), ``verdict``,
     and the numbers of different ``strict_terms`` and ``soft_terms``.  A null
     or empty URL has no terms and is allowed.  Each row stands alone.
     """
-    vocabulary = Vocabulary(strict, soft)
+    listed = listed_terms()
+    vocabulary = Vocabulary(listed["strict"] if strict is None else strict, listed["soft"] if soft is None else soft, listed["harmless"])
 
     @F.pandas_udf("strict_terms int, soft_terms int")
     def terms(url: pd.Series) -> pd.DataFrame:

@@ -313,6 +313,21 @@ def test_urls(spark):
     assert url_filter.judged_urls(pages.limit(0), rules).count() == 0
 
 
+def test_listed_url_terms():
+    listed = url_filter.listed_terms()
+    vocabulary = url_filter.Vocabulary(listed["strict"], listed["soft"], listed["harmless"])
+
+    def blocked(url):
+        strict, soft = vocabulary.count(url)
+        return strict > 0 or soft >= url_filter.SOFT_LIMIT
+
+    # made-up addresses, and well-known ones that only serve as text
+    bad = ["pornhub.com", "casinos.net", "free-bets.example.com", "best.casinoroyal.example", "a.example/cheap-pills", "a.example/cheap/replicas"]
+    good = ["essex.example", "a.example/pornography-law", "pornichet.example", "a.example/superbowl-xxxiv", "a.example/bet/bets/betting", "a.example/free"]
+    assert [u for u in bad if not blocked(f"https://{u}")] == []
+    assert [u for u in good if blocked(f"https://{u}")] == []
+
+
 def test_cross_entropy_difference(spark, texts):
     rng = random.Random(8)
     noise = ["".join(rng.choice("#$%&XYZ ") for _ in range(200)) for _ in range(30)]
