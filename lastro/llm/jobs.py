@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.llm import bpe, exact_dedup, language_id, lm_scoring, near_dedup, packing, passage_dedup, sharding, top_k, url_filter
-from lastro.operators.stored import stored
 from lastro.sources.tables import load
 
 # Path rules of the URL filter; the longest that fits a URL decides.
@@ -87,4 +86,4 @@ def score_by_language_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = load(spark, sf_dir, "documents").select("doc_id", "text")
     # a merge join at every size: the labels grow with the corpus
     labelled = docs.join(labels.withColumn("is_target", F.lit(True)).hint("merge"), "doc_id", "left")
-    return lm_scoring.cross_entropy_difference(stored(labelled, "scored-documents"))
+    return lm_scoring.cross_entropy_difference(labelled)

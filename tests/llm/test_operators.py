@@ -338,16 +338,35 @@ def test_cross_entropy_difference(spark, texts):
     assert max(scores[i].score for i, t in enumerate(texts[:60])) < min(scores[1000 + i].score for i in range(30))
 
     # the same by dictionaries, for one document
-    symbol = lm_scoring.shared_vocabulary(docs)
+    def grams(text):
+        words = ["", *lm_scoring.WORD.findall(text or ""), ""]
+        return [*zip(words, words[1:])]
+
+    vocabulary = {w for _, t, _ in rows for _, w in grams(t)}
     for one in (3, 4):
         for target_only, name in ((True, "target_loss"), (False, "background_loss")):
-            count, context = Counter(), Counter()
+            pairs, context, words = Counter(), Counter(), Counter()
             for i, t, is_target in rows:
                 if i != one and (is_target or not target_only):
-                    grams = lm_scoring.trigrams(t, symbol).tolist()
-                    count.update(grams)
-                    context.update(g // lm_scoring.SYMBOLS for g in grams)
-            own = lm_scoring.trigrams(texts[one], symbol).tolist()
-            share = [(count[g] + 0.1) / (context[g // lm_scoring.SYMBOLS] + 0.1 * lm_scoring.SYMBOLS) for g in own]
+                    pairs.update(grams(t))
+                    context.update(c for c, _ in grams(t))
+                    words.update(w for _, w in grams(t))
+            own = grams(texts[one])
+            alone = {w: (words[w] + 0.1) / (words.total() + 0.1 * len(vocabulary)) for _, w in own}
+            share = [(pairs[c, w] + 5 * alone[w]) / (context[c] + 5) for c, w in own]
+            assert scores[one].n_tokens == len(own)
             assert scores[one][name] == pytest.approx(-np.log(share).mean())
     assert lm_scoring.cross_entropy_difference(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("size", [8_000_000, 500])
+def test_models_tell_rare_scripts_apart(spark, size):
+    rng = random.Random(9)
+    common = "".join(map(chr, [*range(0x21, 0x7F), *range(0xC0, 0x100)]))  # more than a hundred frequent characters
+    rows = [(i, common * 20, False) for i in range(20)]
+    for kind, letters in enumerate(("天地玄黄宇宙洪荒", "日月盈昃辰宿列张")):
+        rows += [(100 * (kind + 1) + i, "".join(rng.choice(letters) for _ in range(40)), kind == 0 and i < 10) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, is_target boolean").repartition(3, "doc_id")
+    scores = {r.doc_id: r.score for r in lm_scoring.cross_entropy_difference(docs, size).collect()}
+    assert len(scores) == len(rows)
+    assert max(scores[100 + i] for i in range(20)) < min(scores[200 + i] for i in range(20))
