@@ -16,11 +16,21 @@ from lastro.operators.stored import stored
 from lastro.sources.tables import load
 
 
+# Letters from which on a text's cosine with its own language is well above chance.
+ENOUGH_LETTERS = 50
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those that resemble no language more than chance would."""
+    """Drop documents without letters and those that resemble no language more than chance would.
+
+    Short texts are not judged by resemblance, and none is if no document names its language.
+    """
     prototypes = language_id.language_prototypes(docs)
+    if not prototypes:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = language_id.identify_languages(docs, prototypes)
-    known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") > 3 * language_id.CHANCE)
+    short = F.char_length(F.regexp_replace("text", r"\P{L}+", "")) < ENOUGH_LETTERS
+    known = (F.col("lang_pred") != language_id.UNKNOWN) & ((F.col("score") > 3 * language_id.CHANCE) | short)
     return judged.where(known).select(docs.columns)
 
 

@@ -24,3 +24,12 @@ def test_stages_keep_columns_and_clean_documents(spark, sf0001, scratch):
         else:
             assert out.select("doc_id").distinct().count() == docs.count()
         docs = out
+
+
+def test_short_and_unlabelled_texts_stay(spark):
+    texts = ["the cat and the dog and the bird " * 20] * 5 + ["Zq.", "12 !?", None]
+    for lang in ("en", None):
+        rows = [(i, t, lang if i < 5 else None) for i, t in enumerate(texts)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+        kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+        assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3, 4, 5]
