@@ -196,11 +196,17 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 3) ->
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
-    """The documents without those that have a near duplicate with a smaller ``doc_id``; columns as in ``docs``."""
-    groups = near_duplicate_groups(docs, shingle, radius)
+    """The documents without those that have a near duplicate with a smaller ``doc_id``; columns as in ``docs``.
+
+    Rows that share a ``doc_id`` but have different texts are judged each on their own.
+    """
+    digest = F.xxhash64("text")
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", digest.alias("digest")))
+    groups = near_duplicate_groups(docs.select(row.alias("doc_id"), "text"), shingle, radius)
     name = free_prefix(docs) + "dropped"
     dropped = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(name)).distinct()
     # Once stored, the ids have a known size.  Where it is small, Spark sends
     # them to the texts; otherwise it joins by merging.
     dropped = stored(dropped, "simhash-dropped")
-    return docs.join(dropped, docs["doc_id"] == dropped[name], "left_anti")
+    same = (docs["doc_id"] == dropped[name]["doc_id"]) & (F.xxhash64(docs["text"]) == dropped[name]["digest"])
+    return docs.join(dropped, same, "left_anti")

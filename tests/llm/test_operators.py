@@ -107,6 +107,13 @@ def test_near_duplicates(docs, none, texts):
     assert {r.doc_id for r in left.collect()} == set(expected)
 
 
+def test_near_duplicates_with_repeated_ids(spark):
+    copied, clean = " ".join(WORDS), " ".join(WORDS[::-1])
+    docs = spark.createDataFrame([(1, copied), (2, copied), (2, clean), (None, clean)], "doc_id long, text string")
+    left = near_dedup.one_of_each_group(docs).collect()
+    assert {(r.doc_id, r.text) for r in left} == {(1, copied), (2, clean), (None, clean)}
+
+
 @pytest.mark.parametrize("limit", [20_000, 7])
 def test_near_links_of_dense_fingerprints(spark, limit):
     rng = random.Random(2)
