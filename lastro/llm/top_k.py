@@ -101,7 +101,8 @@ class Block:
                         query, row = query[other], row[other]
                         found.append((query + q, ids[row], scores[:, query, row].sum(0).astype(np.int64)))
                     held = _best(*map(np.concatenate, zip(*found)), self.k)
-            yield pa.RecordBatch.from_arrays([pa.array(self.ids[held[0]]), pa.array(held[1]), pa.array(held[2])], ["query_id", "vec_id", "score"])
+            columns = [held[0], self.ids[held[0]], held[1], held[2]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query", "query_id", "vec_id", "score"])
 
         return run
 
@@ -114,24 +115,25 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     and ``score``; ties go to the smaller ``vec_id``.  A query never finds rows
     with its own id, and gets fewer than k rows if there are no more.  Vectors
     that are null or hold null or non-finite components take no part.  Rows
-    that repeat a ``vec_id`` are found each on their own; of queries that
-    repeat one, the smallest vector counts.
+    that repeat a ``vec_id`` are found each on their own.  Queries that repeat
+    one are asked once for each different vector, and each has its own ranks.
     """
     rows = vectors.select("vec_id", "embedding")
-    asked = queries.where("vec_id IS NOT NULL AND embedding IS NOT NULL").groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    finite = "forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))"
+    asked = queries.where("vec_id IS NOT NULL").where(finite).select("vec_id", "embedding").distinct()
     blocks = max(1, math.ceil(asked.count() / (QUERY_BLOCK * 0.9)))
-    block_of = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
-    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    kind, out = "query_id long, vec_id long, score long", []
+    block_of = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks))
+    by_score = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    kind, out = "query long, query_id long, vec_id long, score long", []
     for i in range(blocks):
         table = asked.where(block_of == i).toArrow().combine_chunks()
         ids, matrix = whole_numbers(*(pa.concat_arrays(c.chunks) if c.num_chunks else pa.array([], c.type) for c in table.columns))
         block = Block(ids.astype(np.int64), matrix, k)
 
         listed = rows.mapInArrow(block.search(Block.gathered), kind).withColumn("rank", F.row_number().over(by_score))
-        cutoff = {r.query_id: r.score for r in listed.where(F.col("rank") == k).collect()}
+        cutoff = {r.query: r.score for r in listed.where(F.col("rank") == k).collect()}
         # a query with fewer entries takes all rows
-        least = np.array([cutoff.get(q, -math.inf) for q in block.ids.tolist()])
+        least = np.array([cutoff.get(q, -math.inf) for q in range(len(block.ids))])
 
         def sufficient(block: Block, part: slice, ids: np.ndarray, scores: np.ndarray, least: np.ndarray = least):
             query, row = np.nonzero((scores >= least[part, None] / SLICES).any(0))

@@ -276,6 +276,14 @@ def test_top_k(spark):
     assert top_k.top_k(few.limit(0), few.limit(0)).count() == 0
 
 
+def test_top_k_of_repeated_queries(spark):
+    kind = "vec_id long, embedding array<float>"
+    rows = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], kind)
+    queries = spark.createDataFrame([(9, [None, 1.0]), (9, [3.0, 0.0]), (9, [0.0, 2.0]), (9, [0.0, 2.0])], kind)
+    found = sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in top_k.top_k(rows, queries, 1).collect())
+    assert found == [(9, 1, 1, 3 * 1024**2), (9, 1, 2, 2 * 1024**2)]
+
+
 def test_languages_of_held_out_texts(spark, none):
     rng = random.Random(7)
     sounds = {"aa": ["ka", "to", "ri"], "bb": ["schl", "ung", "ach"], "cc": ["eau", "ment", "oi"]}
