@@ -11,10 +11,10 @@ each byte many times, so suffixes are sorted only where something may repeat:
 2. Windows with a repeated anchor go to the anchor's bucket, neighbours as one
    string.  A block sends equal strings once, with their smallest document, so
    a passage that very many documents share stays small.  The bucket sorts the
-   suffixes of all strings deep-shallow: by their first 16 bytes at once, and
-   then each group with a common beginning as a blind trie, which branches only
-   where members differ.  Equal windows are then neighbours, and the bucket
-   answers which of them begin in a smaller document.
+   suffixes of all strings by their first 16 bytes at once, and then refines
+   each group with a common beginning by 8 more bytes at a time.  Equal windows
+   are then neighbours, and the bucket answers which of them begin in a smaller
+   document.
 3. Every block cuts out what its windows cover.
 """
 
