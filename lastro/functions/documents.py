@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lastro.functions.amounts import is_dot_decimal
-from lastro.functions.text import one_json_value
+from lastro.functions.json import parse_object
 
 EARLY_SETTLEMENT = "LIQUIDACAO ANTECIPADA"
-CORRUPT = "_corrupt_record"
 
 PAYMENT_SCHEMA = T.StructType(
     [
@@ -45,7 +44,6 @@ DOCUMENT_SCHEMA = T.StructType(
         T.StructField("data_vencimento", T.StringType()),
         T.StructField("quantidade_parcelas_pagas", T.StringType()),
         T.StructField("pagamentos", T.ArrayType(PAYMENT_SCHEMA)),
-        T.StructField(CORRUPT, T.StringType()),
     ]
 )
 
@@ -70,23 +68,9 @@ def parse_document(body: Column) -> Column:
 
     Fields of an unexpected JSON type come back NULL while the others are
     still read; text fields keep a JSON number as it is written.  A body that
-    is not exactly one JSON value gives NULL.
+    is not exactly one JSON object gives NULL.
     """
-    literal = F.regexp_replace(one_json_value(body), BARE_NUMBER, r'$1"$2"')
-    return F.from_json(literal, DOCUMENT_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
-
-
-def is_malformed(body: Column, doc: Column) -> Column:
-    """True when the body is not one JSON object.
-
-    ``from_json`` marks both broken text and a merely mistyped field in the
-    corrupt-record column; only for those (rare) rows is the body checked a
-    second time for being a JSON object at all.
-    """
-    return (
-        doc.isNull()
-        | F.when(doc[CORRUPT].isNull(), F.lit(False)).otherwise(F.json_object_keys(body).isNull())
-    )
+    return parse_object(F.regexp_replace(body, BARE_NUMBER, r'$1"$2"'), DOCUMENT_SCHEMA)["value"]
 
 
 def flag_false(flag: Column) -> Column:

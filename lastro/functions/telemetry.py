@@ -14,9 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lastro.functions.text import one_json_value
-
-CORRUPT = "_corrupt_record"
+from lastro.functions.json import parse_object
 
 # Payload fields in order, with their column types.
 PAYLOAD_FIELDS: list[tuple[str, str]] = [
@@ -52,18 +50,18 @@ SPARK_TYPES = {
     "double_array": T.ArrayType(T.DoubleType()),
 }
 
-RAW_SCHEMA = T.StructType(
-    [T.StructField(n, T.VariantType()) for n in PAYLOAD_NAMES] + [T.StructField(CORRUPT, T.StringType())]
-)
+RAW_SCHEMA = T.StructType([T.StructField(n, T.VariantType()) for n in PAYLOAD_NAMES])
+
 
 def _only(schema: T.StructType, names: list[str]) -> T.StructType:
-    return T.StructType([f for f in schema.fields if f.name in names or f.name == CORRUPT])
+    return T.StructType([f for f in schema.fields if f.name in names])
 
 
 def parse_raw(value: Column, names: list[str] = PAYLOAD_NAMES) -> Column:
     """Parse the named fields of a message value, keeping each one's JSON
-    type (VARIANT).  ``NaN`` tokens are accepted as numbers."""
-    return F.from_json(one_json_value(value), _only(RAW_SCHEMA, names), {"columnNameOfCorruptRecord": CORRUPT})
+    type (VARIANT).  ``NaN`` tokens are accepted as numbers; NULL unless the
+    value is one JSON object."""
+    return parse_object(value, _only(RAW_SCHEMA, names))["value"]
 
 
 def _kind(v: Column) -> Column:
@@ -132,26 +130,26 @@ def decoded_fields(raw: Column, names: list[str] = PAYLOAD_NAMES) -> list[Column
 
 
 # Typed parse for the common case: numbers, the timestamp object and the
-# waveform are read with their column types (any JSON type mismatch marks the
-# corrupt-record column), text fields as VARIANT so non-text values can be
+# waveform are read with their column types (a JSON type mismatch makes the
+# parse inexact), text fields as VARIANT so non-text values can be
 # told apart.  Quoted special numbers ("NaN", "Infinity", ...) are accepted
 # by the typed reader, so messages holding them take the exact path.
 FAST_SCHEMA = T.StructType(
     [T.StructField(n, T.VariantType() if k == "string" else SPARK_TYPES[k]) for n, k in PAYLOAD_FIELDS]
-    + [T.StructField(CORRUPT, T.StringType())]
 )
 QUOTED_SPECIAL = r'"[+-]?(NaN|Infinity|INF)"'
 
 
 def parse_fast(value: Column, names: list[str] = PAYLOAD_NAMES) -> Column:
-    """Typed parse of the named fields of a message value under ``FAST_SCHEMA``."""
-    return F.from_json(one_json_value(value), _only(FAST_SCHEMA, names), {"columnNameOfCorruptRecord": CORRUPT})
+    """Typed parse of the named fields of a message value under ``FAST_SCHEMA``
+    (see ``parse_object`` for the result)."""
+    return parse_object(value, _only(FAST_SCHEMA, names))
 
 
 def fast_is_exact(value: Column, fast: Column) -> Column:
     """True when the typed parse already gives the exact decoded values:
     no field had an unexpected JSON type and no quoted special number."""
-    return fast.isNotNull() & fast[CORRUPT].isNull() & ~F.coalesce(value.rlike(QUOTED_SPECIAL), F.lit(False))
+    return fast["value"].isNotNull() & fast["exact"] & ~F.coalesce(value.rlike(QUOTED_SPECIAL), F.lit(False))
 
 
 def fast_fields(fast: Column, names: list[str] = PAYLOAD_NAMES) -> list[Column]:
@@ -162,11 +160,6 @@ def fast_fields(fast: Column, names: list[str] = PAYLOAD_NAMES) -> list[Column]:
     ]
 
 
-def is_decodable(value: Column, raw: Column) -> Column:
-    """The value is one JSON object."""
-    return value.isNotNull() & raw.isNotNull() & raw[CORRUPT].isNull()
-
-
 def _valid_type(name: str, kind: str, v: Column) -> Column:
     if kind == "string":
         ok = _is_text(v)
@@ -191,7 +184,7 @@ def rejection_reason(value: Column, raw: Column) -> Column:
         wrong = wrong | ~_valid_type(name, kind, raw[name])
     return (
         F.when(value.isNull(), F.lit("null_value"))
-        .when(~is_decodable(value, raw), F.lit("malformed"))
+        .when(raw.isNull(), F.lit("malformed"))
         .when(missing, F.lit("missing_field"))
         .when(wrong, F.lit("wrong_type"))
     )

@@ -11,16 +11,6 @@ from pyspark.sql.types import StringType
 from lastro.functions.bind import let
 
 
-def one_json_value(text: Column) -> Column:
-    """The text if it is exactly one JSON value, else NULL.
-
-    Spark's JSON reader stops after the first value and ignores what follows.
-    ``NaN`` and ``Infinity`` count as numbers, as they do for that reader.
-    """
-    plain = F.regexp_replace(text, r"\b(NaN|Infinity)\b", "0")
-    return F.when(F.json_array_length(F.concat(F.lit("["), plain, F.lit("]"))) == 1, text)
-
-
 def digits_only(c: Column) -> Column:
     """Keep only the digits 0-9 (tax ids written with dots, slashes,
     dashes or spaces).  NULL stays NULL."""

@@ -239,7 +239,8 @@ def document_catalog_reconciliation(latest_docs: DataFrame, loans: DataFrame) ->
         "numero_contrato",
         F.lit(True).alias("in_documents"),
         digits_only(F.col("cnpj_empresa")).alias("_doc_cnpj"),
-        F.when(F.trim(F.col("valor_operacao")).rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), F.trim(F.col("valor_operacao")).try_cast("decimal(38,10)")).alias("_doc_valor"),
+        # more than cents can't equal a catalog amount, so such text reads as none
+        F.regexp_extract(F.trim("valor_operacao"), r"^([+-]?(?:[0-9]+(?:\.[0-9]{0,2})?|\.[0-9]{1,2}))0*$", 1).try_cast("decimal(38,2)").alias("_doc_valor"),
     )
     right = current_contracts(loans).select(
         "numero_contrato",

@@ -102,7 +102,7 @@ def parsed(listing: DataFrame, prefix: str = LANDING_PREFIX) -> DataFrame:
         "modified_at",
         "size_bytes",
         "body",
-        D.is_malformed(F.col("body"), F.col("doc")).alias("malformed"),
+        F.col("doc").isNull().alias("malformed"),
         "doc",
     )
 
@@ -304,7 +304,7 @@ def monthly_payment_volume(listing: DataFrame) -> DataFrame:
     lines = latest_payment_lines(listing).where(F.col("data_pagamento").isNotNull())
     return lines.groupBy(F.trunc("data_pagamento", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("n_payments"),
-        F.sum((F.col("codigo_pagamento") == D.EARLY_SETTLEMENT).cast("int")).cast("bigint").alias("n_early"),
+        F.count_if(F.col("codigo_pagamento") == D.EARLY_SETTLEMENT).alias("n_early"),
         F.coalesce(F.sum("valor"), F.lit(0).cast("decimal(38,2)")).cast("decimal(38,2)").alias("total"),
     )
 

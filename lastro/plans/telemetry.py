@@ -46,9 +46,9 @@ def with_payload(messages: DataFrame, names: list[str] = TM.PAYLOAD_NAMES) -> Da
     flagged = with_computed_once(fast, TM.fast_is_exact(F.col("value"), F.col("_fast")), "_exact")
     raw = with_computed_once(flagged, F.when(~F.col("_exact"), TM.parse_raw(F.col("value"), names)), "_raw")
     payload = F.when(
-        F.col("_exact"), F.struct(*TM.fast_fields(F.col("_fast"), names), F.lit(True).alias("_decodable"))
+        F.col("_exact"), F.struct(*TM.fast_fields(F.col("_fast.value"), names), F.lit(True).alias("_decodable"))
     ).otherwise(
-        F.struct(*TM.decoded_fields(F.col("_raw"), names), TM.is_decodable(F.col("value"), F.col("_raw")).alias("_decodable"))
+        F.struct(*TM.decoded_fields(F.col("_raw"), names), F.col("_raw").isNotNull().alias("_decodable"))
     )
     out = with_computed_once(raw, payload, "p")
     return out.drop("_fast", "_exact", "_raw")
