@@ -1,7 +1,7 @@
 """Jobs over the tables of a data folder.
 
-Every job takes a session and a folder with one Parquet dataset per table,
-reads whole tables, and returns the operator's result in the columns that
+Most jobs take a session and a folder with one Parquet dataset per table and
+read whole tables; some take documents instead.  They return the operator's result in the columns that
 downstream comparisons use, such as digests in place of long texts.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastro.llm import bpe, exact_dedup, language_id, lm_scoring, near_dedup, packing, passage_dedup, sharding, top_k, url_filter
+from lastro.llm import bpe, exact_dedup, language_id, lm_scoring, near_dedup, packing, passage_dedup, periodic_runs, pieces, sharding, spelling, top_k, url_filter
 from lastro.sources.tables import load
 
 # Path rules of the URL filter; the longest that fits a URL decides.
@@ -87,3 +87,45 @@ def score_by_language_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     # a merge join at every size: the labels grow with the corpus
     labelled = docs.join(labels.withColumn("is_target", F.lit(True)).hint("merge"), "doc_id", "left")
     return lm_scoring.cross_entropy_difference(labelled)
+
+
+def encode_into_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's piece ids, of their places in the text, and of the text decoded from them."""
+    docs = load(spark, sf_dir, "documents").select("doc_id", "text")
+    encoded = pieces.encoded_texts(docs, pieces.default_model())
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2("token_bounds", 256).alias("bounds_sha256"),
+    )
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """How often phrases repeat at once in every document, the run with the most periods, and digests of the rest.
+
+    Of runs with as many periods the first counts, then the one with the shortest.
+    """
+    found = periodic_runs.periodic_runs(docs.select("doc_id", "text"))
+    order = F.transform(
+        "runs",
+        lambda r: F.struct((r["length"] / r["period"]).alias("exponent"), (-r["start"]).alias("start"), (-r["period"]).alias("period"), r["length"].alias("length")),
+    )
+    lines = F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n")))
+    found = found.select("doc_id", "runs", "collapsed", F.array_max(order).alias("most"), F.array_join(lines, "").alias("lines"))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("most.start")).alias("start"),
+        F.col("most.length").alias("length"),
+        (-F.col("most.period")).alias("period"),
+        F.expr("1000 * most.length div -most.period").alias("exponent_milli"),
+        F.sha2("lines", 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def group_spellings(docs: DataFrame) -> DataFrame:
+    """The more frequent word that each word of the documents may be a misspelling of."""
+    return spelling.spelling_variants(spelling.word_counts(docs))

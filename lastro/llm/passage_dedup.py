@@ -40,6 +40,8 @@ from lastro.session import scratch_path
 # Small enough that a block's arrays take little memory, and large enough that
 # a passage which many documents share is sent rarely.
 BLOCK_BYTES, BLOCKS_PER_BUCKET, BLOCKS_PER_TASK = 1_000_000, 4, 16
+# Anchors are short, so a bucket takes those of many blocks: fewer and larger messages.
+BLOCKS_PER_ANCHOR_BUCKET = 32
 ANCHOR = 16
 STRETCH = 1 << 14
 UPPER = np.uint64(0xFFFFFFFF00000000)
@@ -138,7 +140,9 @@ class Windows(Texts):
         self.start, self.count = change[:-1][good], np.diff(change)[good]
         anchor = anchor[self.start]
         self.pivot = anchor - self.start
-        self.hash = _mix(words[anchor], words[anchor + 8])
+        # anchors have small hashes, so they are hashed again to fill all buckets alike
+        first = _mix(words[anchor], words[anchor + 8])
+        self.hash = _mix(first, first)
         self.doc = np.searchsorted(self.bounds, self.start, "right") - 1
 
 
@@ -161,6 +165,11 @@ def _load(data: bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(data).read_next_batch()
 
 
+def table_buckets(size: int, most: int) -> int:
+    """In how many buckets to store blocks of ``size`` bytes together; beyond ``most``, tasks get more blocks each."""
+    return min(math.ceil(size / BLOCK_BYTES / BLOCKS_PER_TASK) or 1, most)
+
+
 def _blocks(docs: DataFrame) -> DataFrame:
     """Documents in compressed blocks of about ``BLOCK_BYTES``."""
 
@@ -182,11 +191,14 @@ def _blocks(docs: DataFrame) -> DataFrame:
     # Answers come back to the blocks twice.  Blocks stored in buckets stay
     # where they are for both joins, and only the answers move.
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = math.ceil(size / BLOCK_BYTES / BLOCKS_PER_TASK) or 1
+    spark = docs.sparkSession
+    parts = table_buckets(size, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     name = f"passage_blocks_{uuid.uuid4().hex}"
     writer = blocks.repartition(parts, "block").write.bucketBy(parts, "block").format("parquet")
-    writer.option("path", scratch_path(docs.sparkSession, "passage-buckets")).saveAsTable(name)
-    return docs.sparkSession.table(name)
+    writer.option("path", scratch_path(spark, "passage-buckets")).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only the name: the plan keeps the files, which stay
+    return table
 
 
 def _send_anchors(width: int, bits: int):
@@ -226,7 +238,7 @@ def _gather(flat: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray
     return flat[np.repeat(start - stop + size, size) + np.arange(stop[-1] if len(stop) else 0)]
 
 
-def _send_strings(width: int, bits: int):
+def _send_strings(width: int, anchor_bits: int, bits: int):
     """Send the strings of runs with a repeated anchor, and note in bucket -1 which run waits for which answer."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,7 +249,7 @@ def _send_strings(width: int, bits: int):
                 hashes = _distinct(w.hash)
                 which = np.searchsorted(hashes, w.hash)
                 repeated = np.zeros(len(hashes), bool)
-                edge = _by_bucket(hashes, bits)
+                edge = _by_bucket(hashes, anchor_bits)
                 for a in answers or []:
                     begin, end = edge[a["bucket"]], edge[a["bucket"] + 1]
                     repeated[begin:end] = np.unpackbits(np.frombuffer(a["data"], np.uint8), count=end - begin)
@@ -394,7 +406,8 @@ def without_repeated_passages(docs: DataFrame, width: int = 50, as_text: bool =
     docs = docs.select(*(F.col(f"`{c}`") for c in columns))
     blocks = _blocks(docs)
     # the number of buckets follows the corpus, so that each fits a task at every size
-    bits = max(1, math.ceil(math.log2(blocks.count() / BLOCKS_PER_BUCKET + 1)))
+    n_blocks = blocks.count()
+    anchor_bits, bits = (max(1, math.ceil(math.log2(n_blocks / n + 1))) for n in (BLOCKS_PER_ANCHOR_BUCKET, BLOCKS_PER_BUCKET))
     kind = "bucket long, block long, data binary"
     reply = "block long, bucket long, data binary"
 
@@ -402,8 +415,8 @@ def without_repeated_passages(docs: DataFrame, width: int = 50, as_text: bool =
         by_block = answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "data")).alias("answers"))
         return blocks.join(by_block, "block", "left")
 
-    anchors = blocks.mapInArrow(_send_anchors(width, bits), kind).groupBy("bucket").applyInArrow(_answer_anchors, reply)
-    strings = stored(answered(anchors).mapInArrow(_send_strings(width, bits), kind), "passage-strings")
+    anchors = blocks.mapInArrow(_send_anchors(width, anchor_bits), kind).groupBy("bucket").applyInArrow(_answer_anchors, reply)
+    strings = stored(answered(anchors).mapInArrow(_send_strings(width, anchor_bits, bits), kind), "passage-strings")
     found = strings.where("bucket >= 0").groupBy("bucket").applyInArrow(_answer_strings(width), reply)
     notes = strings.where("bucket < 0").select("block", "bucket", "data")
     schema = StructType([*docs.schema.fields, *StructType.fromDDL(f"kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long").fields])
