@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastro.plans import catalog, contracts, events, holders, orders, slips, telemetry
+from lastro.plans import catalog, contracts, events, exposure, history, holders, orders, repayments, slips, telemetry
 from lastro.session import scratch_path
 from lastro.sources.tables import load
 
@@ -205,6 +205,22 @@ def current_contracts(spark: SparkSession, folder: str, target: str | None = Non
     return merge_newest(spark, _loans(spark, folder), out, "numero_contrato", "carga_em")
 
 
+def contract_change_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge every catalog load into the contract history at ``target`` and
+    return all versions with their periods of validity."""
+    out = target or scratch_path(spark, "contract-history")
+    history.extend_history(spark, _loans(spark, folder), out)
+    return history.read_history(spark, out)
+
+
+def repayment_vintages(spark: SparkSession, folder: str) -> DataFrame:
+    return repayments.repayment_vintages(_loans(spark, folder), _docs(spark, folder))
+
+
+def connected_client_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    return exposure.connected_client_exposure(_loans(spark, folder), _holders(spark, folder))
+
+
 def lookup_product_names(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.lookup_product_names(_loans(spark, folder), _products(spark, folder))
 
@@ -294,6 +310,10 @@ def match_slips_by_account(spark: SparkSession, folder: str) -> DataFrame:
     return slips.match_slips_by_account(_holders(spark, folder), _slips(spark, folder))
 
 
+def slip_holders_at_registration(spark: SparkSession, folder: str) -> DataFrame:
+    return slips.slip_holders_at_registration(_slips(spark, folder), _holders(spark, folder))
+
+
 def slips_registered_late(spark: SparkSession, folder: str) -> DataFrame:
     return slips.slips_registered_late(_slips(spark, folder))
 
@@ -338,6 +358,10 @@ def telemetry_state_changes(spark: SparkSession, folder: str) -> DataFrame:
     return telemetry.telemetry_state_changes(_telemetry(spark, folder))
 
 
+def state_time_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return telemetry.state_time_by_day(_telemetry(spark, folder))
+
+
 def telemetry_waveform_stats(spark: SparkSession, folder: str) -> DataFrame:
     return telemetry.telemetry_waveform_stats(_telemetry(spark, folder))
 

@@ -336,6 +336,10 @@ def message_fields(scores: DataFrame) -> list[tuple[str, Column]]:
     return [(name, F.col(name)) for name in MESSAGE_FIELDS]
 
 
+def _json_message() -> Column:
+    return F.to_json(F.struct(*[F.col(c) for c in MESSAGE_FIELDS]), {"ignoreNullFields": "false"})
+
+
 def score_messages(scores: DataFrame, topic: str, style: str = "dict") -> DataFrame:
     """One keyless message per score record: ``topic`` and ``value``.
 
@@ -346,12 +350,18 @@ def score_messages(scores: DataFrame, topic: str, style: str = "dict") -> DataFr
     if style == "dict":
         value = dict_text(message_fields(scores))
     elif style == "json":
-        value = F.to_json(F.struct(*[F.col(c) for c in MESSAGE_FIELDS]), {"ignoreNullFields": "false"})
+        value = _json_message()
     else:
         raise ValueError(f"unknown message style {style!r}")
     return scores.select(F.lit(topic).alias("topic"), value.alias("value"))
 
 
+def file_messages(labels: DataFrame) -> DataFrame:
+    """The JSON message of every labelled file, NULL for files that are not scored."""
+    rows = score_records(labels, ("numero_contrato", "modified_at", "doc_path", "outcome"))
+    return rows.select("numero_contrato", "modified_at", "doc_path", F.when(F.col("outcome") == "scored", _json_message()).alias("value"))
+
+
 def delimited_lines(scores: DataFrame, sep: str = ",") -> DataFrame:
     """Each score record as one line of the ten message fields joined with
     ``sep`` and no quoting; a NULL field is empty so positions never shift."""

@@ -210,6 +210,45 @@ def telemetry_state_changes(messages: DataFrame) -> DataFrame:
     )
 
 
+def state_time_by_day(messages: DataFrame) -> DataFrame:
+    """How long each serial spent in each state per UTC day, in milliseconds.
+
+    A message's state holds until the serial's next message; the last one adds
+    no time.  As in :func:`telemetry_state_changes`, messages are ordered within
+    hours, and one row per serial and hour carries the state over to the next
+    hour with messages.  Only that time can cross midnight, where it is split.
+    """
+    d = deduped_decoded(messages, ["SNR", "Timestamp", "State"]).where(
+        F.col("SNR").isNotNull() & _event_ms().isNotNull() & F.col("State").isNotNull()
+    ).select("SNR", _event_ms().alias("ms"), "_id", "State", F.floor(_event_ms() / SCAN_BUCKET_MS).alias("bucket"))
+    in_hour = Window.partitionBy("SNR", "bucket").orderBy("ms", "_id")
+    steps = d.select("SNR", "bucket", "State", "ms", "_id", (F.lead("ms").over(in_hour) - F.col("ms")).alias("held"))
+    states = steps.groupBy("SNR", "bucket", "State").agg(
+        F.sum("held").alias("held"), F.min("ms").alias("first"), F.max(F.struct("ms", "_id")).alias("last")
+    )
+    hours = states.groupBy("SNR", "bucket").agg(
+        F.collect_list(F.struct("State", "held")).alias("inside"),
+        F.min("first").alias("first"),
+        F.max(F.struct("last", "State")).alias("last"),
+    )
+    across = Window.partitionBy("SNR").orderBy("bucket")
+    hours = hours.select(
+        "SNR", "inside", "last.State", F.col("last.last.ms").alias("start"), F.lead("first").over(across).alias("end"),
+        F.floor(F.col("bucket") * SCAN_BUCKET_MS / MS_PER_DAY).alias("day"),
+    )
+
+    def on_day(day: F.Column) -> F.Column:
+        held = F.least("end", (day + 1) * MS_PER_DAY) - F.greatest("start", day * MS_PER_DAY)
+        return F.struct(day.alias("day"), F.col("State").alias("State"), held.alias("held"))
+
+    inside = F.transform("inside", lambda s: F.struct(F.col("day").alias("day"), s["State"].alias("State"), s["held"].alias("held")))
+    carried = F.transform(F.sequence("day", F.floor(F.col("end") / MS_PER_DAY)), on_day)
+    none = F.array().cast("array<struct<day:bigint,State:bigint,held:bigint>>")
+    spans = hours.select("SNR", F.inline(F.concat(inside, F.coalesce(carried, none))))
+    total = spans.groupBy("SNR", "day", "State").agg(F.sum("held").alias("duration_ms")).where("duration_ms > 0")
+    return total.select("SNR", F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "State", "duration_ms")
+
+
 def telemetry_waveform_stats(messages: DataFrame) -> DataFrame:
     """Per message with a non-empty waveform: count, mean, min, max and
     population standard deviation of its non-NULL, non-NaN samples."""

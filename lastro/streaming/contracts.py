@@ -12,9 +12,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
 
 from lastro.plans import contracts as C
 from lastro.sinks import fs
@@ -148,3 +150,58 @@ def paced_publish_scores(
             q.processAllAvailable()
         finally:
             q.stop()
+
+
+# What is kept for each contract between batches: its newest file and that file's message.
+FEED_STATE = "modified_at timestamp_ntz, doc_path string, value string"
+FEED_COLUMNS = "numero_contrato long, doc_path string, modified_at timestamp_ntz, event string, value string"
+
+
+def _feed_events(key: tuple, files: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Events of one contract's new files, in the order in which they landed."""
+    newest, last = (state.get[:2], state.get[2]) if state.exists else (None, None)
+    events = []
+    rows = pd.concat(files).sort_values(["modified_at", "doc_path"])
+    for landed, path, value in zip(rows["modified_at"], rows["doc_path"], rows["value"]):
+        if newest is not None and (landed, path) <= tuple(newest):
+            continue
+        if value != last:
+            event = "new" if last is None else "withdrawn" if value is None else "changed"
+            events.append((key[0], path, landed, event, value))
+        newest, last = (landed, path), value
+    state.update((newest[0], newest[1], last))
+    yield pd.DataFrame(events, columns=["numero_contrato", "doc_path", "modified_at", "event", "value"])
+
+
+def score_change_feed(
+    spark: SparkSession,
+    source: str,
+    checkpoint: str,
+    as_of=None,
+    max_files: int | None = None,
+    sink_format: str = "kafka",
+    sink_options: dict | None = None,
+    source_kind: str = "listing",
+) -> None:
+    """Tell consumers when a contract's score appears, changes or is withdrawn.
+
+    Files must arrive in the order in which they were modified.  Each readable
+    file replaces the contract's earlier ones; an event is sent only if its
+    message differs from the one before, so copies and redeliveries are silent.
+    The last message of every contract is kept in Spark's state store, below
+    ``checkpoint``, so that runs go on where the last one stopped.  A file older
+    than the contract's newest one is passed over.
+
+    A file format as sink gets every event once, with its columns; a Kafka topic
+    (named in the options) gets it as a JSON value with the contract number as
+    key, and after a failure may get it again.  Runs until the source is drained.
+    """
+    with _run_date(spark, checkpoint, as_of) as run_date:
+        files = C.labelled(listing_stream(spark, source, max_files, source_kind), run_date)
+        messages = C.file_messages(files.where(~F.col("malformed") & F.col("numero_contrato").isNotNull()))
+        events = messages.groupBy("numero_contrato").applyInPandasWithState(_feed_events, FEED_COLUMNS, FEED_STATE, "append", "NoTimeout")
+        if sink_format == "kafka":
+            events = events.select(F.col("numero_contrato").cast("string").alias("key"), F.to_json(F.struct("*")).alias("value"))
+        w = events.writeStream.format(sink_format).outputMode("append").option("checkpointLocation", checkpoint)
+        q = w.options(**(sink_options or {})).trigger(availableNow=True).start()
+        q.awaitTermination()
