@@ -39,7 +39,7 @@ from lastro.session import scratch_path
 
 # Small enough that a block's arrays take little memory, and large enough that
 # a passage which many documents share is sent rarely.
-BLOCK_BYTES, BLOCKS_PER_BUCKET, BLOCKS_PER_TASK = 1_000_000, 4, 16
+BLOCK_BYTES, BLOCKS_PER_BUCKET, BLOCKS_PER_TASK = 1_000_000, 16, 16
 # Anchors are short, so a bucket takes those of many blocks: fewer and larger messages.
 BLOCKS_PER_ANCHOR_BUCKET = 32
 ANCHOR = 16
@@ -165,9 +165,14 @@ def _load(data: bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(data).read_next_batch()
 
 
-def table_buckets(size: int, most: int) -> int:
-    """In how many buckets to store blocks of ``size`` bytes together; beyond ``most``, tasks get more blocks each."""
-    return min(math.ceil(size / BLOCK_BYTES / BLOCKS_PER_TASK) or 1, most)
+def table_buckets(size: int, least: int, most: int) -> int:
+    """In how many buckets to store blocks of ``size`` bytes together.
+
+    With fewer buckets than a shuffle has partitions (``least``) Spark would
+    shuffle the blocks again for each join.  Beyond ``most``, tasks get more
+    blocks each.
+    """
+    return min(max(math.ceil(size / BLOCK_BYTES / BLOCKS_PER_TASK), least), most)
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
@@ -192,7 +197,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
     # where they are for both joins, and only the answers move.
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     spark = docs.sparkSession
-    parts = table_buckets(size, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    parts = table_buckets(size, *(int(spark.conf.get(f"spark.sql.{name}")) for name in ("shuffle.partitions", "sources.bucketing.maxBuckets")))
     name = f"passage_blocks_{uuid.uuid4().hex}"
     writer = blocks.repartition(parts, "block").write.bucketBy(parts, "block").format("parquet")
     writer.option("path", scratch_path(spark, "passage-buckets")).saveAsTable(name)

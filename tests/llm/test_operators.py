@@ -159,6 +159,10 @@ def test_cuts_leave_no_part_of_a_character(spark):
     assert (rows[1].kept, rows[2].kept, rows[2].n_removed) == ("aé" + shared, "bü", 61)
 
 
+def test_any_corpus_fits_the_buckets_of_a_table():
+    assert [passage_dedup.table_buckets(size, 200, 100_000) for size in (0, 10**10, 10**14)] == [200, 625, 100_000]
+
+
 def test_suffix_order():
     rng = random.Random(3)
     text = bytes(rng.choice(b"ab\0") for _ in range(3000)) + b"a" * 200
