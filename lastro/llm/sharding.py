@@ -11,22 +11,22 @@ Only table operations are used: joins, groupings and windows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastro.operators.stored import stored
 
-BUCKETS = 1024
-
 
-def numbered(df: DataFrame, by: list[str], name: str) -> DataFrame:
+def numbered(df: DataFrame, by: list[str], name: str, buckets: int) -> DataFrame:
     """Number the rows within ``by`` from 0 without gaps.
 
     A window per value of ``by`` would put all its rows into one task.  Rows
     are therefore numbered within buckets, and each bucket starts where the
-    one before it ends. 
+    one before it ends.
     """
-    rows = df.withColumn("_bucket", F.pmod(F.xxhash64("_row"), F.lit(BUCKETS)).cast("int"))
+    rows = df.withColumn("_bucket", F.pmod(F.xxhash64("_row"), F.lit(buckets)).cast("int"))
     rows = stored(rows.withColumn("_at", F.row_number().over(Window.partitionBy(*by, "_bucket").orderBy("_row"))), "numbered")
     before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     # one row per bucket and value of ``by``, which the callers keep to pairs of shards
@@ -65,14 +65,18 @@ def balanced_shards(docs: DataFrame, link: Column, shards: int = 8) -> DataFrame
     equal, non-null ``link`` are linked and share a shard as far as sizes
     allow; a group larger than a shard is spread.  A few groups may stay split
     where all shards that they lie in are full.
-    Repeated rows and null ids count like all others.  The columns of ``docs``
-    should be narrow: they are written once per step.
+    Repeated rows and null ids count like all others.  Columns of ``docs`` named
+    ``shard`` or ``slot`` are replaced, and all others are kept.  They should be
+    narrow, because they are written once per step.
     """
-    rows = docs.withColumn("_link", link).withColumn("_row", F.monotonically_increasing_id())
-    rows = numbered(stored(rows, "shard-rows"), [], "_number").withColumn("shard", (F.col("_number") % shards).cast("int"))
+    # the caller's columns travel in one struct, so that none meets a name used here
+    rows = stored(docs.select(F.struct("*").alias("_doc"), link.alias("_link"), F.monotonically_increasing_id().alias("_row")), "shard-rows")
+    total = rows.count()
+    # buckets and the rows in each grow alike
+    buckets = math.isqrt(total) + 1
+    rows = numbered(rows, [], "_number", buckets).withColumn("shard", (F.col("_number") % shards).cast("int"))
     groups = rows.groupBy("_link").count().where("count > 1 AND _link IS NOT NULL").select("_link", F.lit(True).alias("_linked"))
     rows = stored(rows.join(stored(groups, "shard-links"), "_link", "left").drop("_number"), "shard-start")
-    total = rows.count()
     capacity = [total // shards + (s < total % shards) for s in range(shards)]
     single = rows.where("_linked IS NULL").drop("shard")
     linked = rows.where("_linked")
@@ -97,17 +101,18 @@ def balanced_shards(docs: DataFrame, link: Column, shards: int = 8) -> DataFrame
         allowed = quotas(wanted, [c - n for c, n in zip(capacity, load)])
         if not allowed:
             break
-        going = numbered(ballot.where("shard != _to"), ["shard", "_to"], "_turn")
+        going = numbered(ballot.where("shard != _to"), ["shard", "_to"], "_turn", buckets)
         limit = F.lit(0)
         for (source, target), n in allowed.items():
             limit = F.when((F.col("shard") == source) & (F.col("_to") == target), n).otherwise(limit)
         moved = going.withColumn("shard", F.when(F.col("_turn") < limit, F.col("_to")).otherwise(F.col("shard"))).drop("_turn")
         linked = stored(moved.unionByName(ballot.where("shard = _to")).drop("_to"), "shard-moved")
 
-    fill = numbered(single, [], "_turn")
+    fill = numbered(single, [], "_turn", buckets)
     shard, upto = F.lit(shards - 1), sum(capacity) - sum(load)
     for s in reversed(range(shards)):
         shard = F.when(F.col("_turn") < upto, s).otherwise(shard)
         upto -= capacity[s] - load[s]
     placed = fill.withColumn("shard", shard.cast("int")).drop("_turn").unionByName(linked)
-    return numbered(placed, ["shard"], "slot").drop("_row", "_link", "_linked")
+    placed = numbered(placed, ["shard"], "slot", buckets)
+    return placed.select(F.col("_doc").dropFields("shard", "slot").alias("_doc"), "shard", "slot").select("_doc.*", "shard", "slot")

@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -254,6 +255,14 @@ def test_shards_have_equal_counts_and_keep_copies_together(docs, none, texts):
     assert sharding.balanced_shards(none.select("doc_id", "text"), F.col("text")).count() == 0
 
 
+def test_shards_keep_the_columns_of_the_documents(spark):
+    names = ["_link", "_row", "_doc", "_to", "_bucket", "count", "Shard", "a.b"]
+    docs = spark.createDataFrame([tuple(i * 10 + c for c in range(len(names))) for i in range(9)], names)
+    placed = sharding.balanced_shards(docs, docs["_link"] % 20, shards=2)
+    assert placed.columns == [*(n for n in names if n != "Shard"), "shard", "slot"]
+    assert sorted(r[:7] for r in placed.collect()) == [tuple(i * 10 + c for c in range(len(names)) if c != 6) for i in range(9)]
+
+
 def test_move_quotas_respect_capacities():
     assert sharding.quotas({(0, 1): 5, (1, 0): 3}, [0, 0]) == {(0, 1): 3, (1, 0): 3}
     assert sharding.quotas({(0, 1): 5}, [0, 2]) == {(0, 1): 2}
@@ -343,10 +352,29 @@ def test_listed_url_terms():
     # made-up addresses, and well-known ones that only serve as text
     bad = ["pornhub.com", "casinos.net", "free-bets.example.com", "best.casinoroyal.example", "a.example/cheap-pills", "a.example/cheap/replicas"]
     good = ["essex.example", "a.example/pornography-law", "pornichet.example", "a.example/superbowl-xxxiv", "a.example/bet/bets/betting", "a.example/free"]
+    good += ["xxxlutz.de", "groupe-casino.fr", "a.example/wiki/ford-escort", "a.example/tracking?free=1", "a.example/free/track/12"]
     assert [u for u in bad if not blocked(f"https://{u}")] == []
     assert [u for u in good if blocked(f"https://{u}")] == []
 
 
+def test_terms_match_a_search_for_each():
+    strict, soft, harmless = ["ab ba*", "c-a"], ["a*", "b bb", "cab"], ["abc*", "bab"]
+    vocabulary = url_filter.Vocabulary(strict, soft, harmless)
+
+    def places(terms, text):
+        for term in terms:
+            for word in term.split():
+                ends = "" if word.endswith("*") else r"(?![a-z0-9])"
+                yield from ((m.start(), term) for m in re.finditer(rf"(?<![a-z0-9])(?={re.escape(word.removesuffix('*'))}{ends})", text))
+
+    rng = random.Random(5)
+    for _ in range(2000):
+        text = "".join(rng.choice("aabbc-/") for _ in range(rng.randint(0, 14)))
+        spared = {begin for begin, _ in places(harmless, text)}
+        expected = tuple(len({term for begin, term in places(terms, text) if begin not in spared}) for terms in (strict, soft))
+        assert vocabulary.count(text) == expected, text
+
+
 def test_cross_entropy_difference(spark, texts):
     rng = random.Random(8)
     noise = ["".join(rng.choice("#$%&XYZ ") for _ in range(200)) for _ in range(30)]
