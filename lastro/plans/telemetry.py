@@ -113,8 +113,12 @@ def deduped_decoded(messages: DataFrame, columns: list[str] = TM.PAYLOAD_NAMES)
     fields through the shuffle instead of the raw text.
     """
     keep = [c for c in columns if c != "_id"]
-    d = decoded_with_position(messages, ["_id", *keep]).where(F.col("_id").isNotNull())
-    first = d.groupBy("_id").agg(
+    return first_deliveries(decoded_with_position(messages, ["_id", *keep]), keep)
+
+
+def first_deliveries(decoded: DataFrame, keep: list[str]) -> DataFrame:
+    """``_id`` and the fields ``keep`` of the first delivery of each ``_id``."""
+    first = decoded.where(F.col("_id").isNotNull()).groupBy("_id").agg(
         F.min_by(F.struct(*keep), F.struct("received_at", *POSITION)).alias("m")
     )
     return first.select("_id", *[F.col("m")[c].alias(c) for c in keep])
@@ -329,3 +333,44 @@ def telemetry_gaps(messages: DataFrame, min_gap_s: float = 900.0) -> DataFrame:
         F.timestamp_millis("end_ms").alias("gap_end"),
         ((F.col("end_ms") - F.col("start_ms")) / 1000.0).alias("gap_s"),
     )
+
+
+RUN_FIELDS = ["SNR", "Timestamp", "State", "T3"]
+
+
+def telemetry_runs(decoded: DataFrame, max_pause_s: float = 900.0) -> DataFrame:
+    """Test runs: messages of a serial without a pause above ``max_pause_s`` seconds.
+
+    ``decoded`` has the position, arrival, ``_id`` and ``RUN_FIELDS`` of messages,
+    redelivered ones included.  As in :func:`telemetry_gaps`, runs are cut within
+    event-time hours first.  An hour's few pieces, with one entry for each state,
+    are then joined across hours, so no task orders all messages of a hot serial.
+    """
+    d = first_deliveries(decoded, RUN_FIELDS).where(F.col("SNR").isNotNull() & _event_ms().isNotNull()).select(
+        "SNR", _event_ms().alias("ms"), "State", _clean("T3").alias("T3"), F.floor(_event_ms() / SCAN_BUCKET_MS).alias("bucket")
+    )
+    pause_ms = max_pause_s * 1000.0
+    in_hour = Window.partitionBy("SNR", "bucket").orderBy("ms")
+    paused = d.select("*", (F.col("ms") - F.lag("ms").over(in_hour) > pause_ms).cast("int").alias("paused"))
+    pieces = paused.select("*", F.coalesce(F.sum("paused").over(in_hour), F.lit(0)).alias("piece"))
+    states = pieces.groupBy("SNR", "bucket", "piece", "State").agg(
+        F.min("ms").alias("first"), F.max("ms").alias("last"), F.count(F.lit(1)).alias("n"),
+        F.sum("T3").alias("t3_sum"), F.count("T3").alias("t3_n"), F.max("T3").alias("t3_max"),
+    )
+    pieces = states.groupBy("SNR", "bucket", "piece").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.collect_list(F.struct("State", "n", "t3_sum", "t3_n", "t3_max")).alias("states")
+    )
+    across = Window.partitionBy("SNR").orderBy("first")
+    pause = F.col("first") - F.lag("last").over(across)
+    starts = pieces.select("*", F.when(pause.isNull() | (pause > pause_ms), F.col("first")).alias("start"))
+    runs = starts.select("SNR", "last", "states", F.last("start", ignorenulls=True).over(across).alias("start"))
+    by_state = runs.select("SNR", "start", "last", F.inline("states")).groupBy("SNR", "start", "State").agg(
+        F.max("last").alias("last"), F.sum("n").alias("n"), F.sum("t3_sum").alias("t3_sum"), F.sum("t3_n").alias("t3_n"), F.max("t3_max").alias("t3_max")
+    )
+    return by_state.groupBy("SNR", "start").agg(
+        F.timestamp_millis(F.max("last")).alias("run_end"),
+        F.sum("n").alias("n_messages"),
+        F.count("State").alias("n_states"),
+        F.try_divide(F.sum("t3_sum"), F.sum("t3_n")).alias("t3_avg"),
+        F.max("t3_max").alias("t3_max"),
+    ).select("SNR", F.timestamp_millis("start").alias("run_start"), "run_end", "n_messages", "n_states", "t3_avg", "t3_max")
