@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastro.plans import catalog, contracts, events, exposure, features, history, holders, orders, repayments, slips, telemetry
+from lastro.plans import catalog, contracts, events, exposure, features, history, holders, names, orders, reconcile, repayments, slips, telemetry
 from lastro.session import scratch_path
 from lastro.sources.tables import load
 
@@ -314,6 +314,14 @@ def slip_holders_at_registration(spark: SparkSession, folder: str) -> DataFrame:
     return slips.slip_holders_at_registration(_slips(spark, folder), _holders(spark, folder))
 
 
+def reconcile_instalments(spark: SparkSession, folder: str) -> DataFrame:
+    return reconcile.reconcile_instalments(_docs(spark, folder), _loans(spark, folder), _slips(spark, folder))
+
+
+def similar_holder_names(spark: SparkSession, folder: str) -> DataFrame:
+    return names.similar_holder_names(_holders(spark, folder))
+
+
 def contract_features_at_signing(spark: SparkSession, folder: str) -> DataFrame:
     return features.contract_features_at_signing(_loans(spark, folder), _slips(spark, folder))
 
