@@ -44,7 +44,12 @@ def similar_names(forms: DataFrame) -> DataFrame:
     so they share the hash of a shortened text.  Shortened texts are nearly whole
     names: common words such as a legal form bring no names together.  Every
     candidate's distance is then computed.
+
+    A name has about half the square of its length in keys, so names are first
+    spread over all tasks.
     """
+    tasks = int(forms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    forms = forms.repartition(tasks, "form")
     keys = stored(forms.select("form", F.explode(_shortened(F.col("form"))).alias("key")), "name-keys")
     a = keys.select("key", F.col("form").alias("name_a"))
     b = keys.select("key", F.col("form").alias("name_b"))
