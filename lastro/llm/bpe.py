@@ -180,36 +180,40 @@ class Codec:
     # --- the three steps for new words ---------------------------------
 
     def _plant(self, tokens: list[int]) -> None:
-        """Prefix tree: ``step[node, byte]`` is the next node, ``ends[node]`` the token that ends there."""
-        below: dict[tuple[int, int], int] = {}
+        """Prefix tree: ``steps`` leads from a node and a byte to the next node, ``ends[node]`` is the token that ends there.
+
+        A hash table, because a row of 256 places for each node would be almost empty and take most of the codec's memory.
+        """
+        below: dict[int, int] = {}
         ends = [-1]
         for t in tokens:
             node = 0
             for x in self.bytes_of[t]:
-                found = below.get((node, x))
+                found = below.get(node << 8 | x)
                 if found is None:
-                    found = below[node, x] = len(ends)
+                    found = below[node << 8 | x] = len(ends)
                     ends.append(-1)
                 node = found
             ends[node] = t
-        inner = sorted({node for node, _ in below})
-        row = np.zeros(len(ends), np.int32)  # nodes without children share row 0, which leads nowhere
-        row[inner] = np.arange(1, len(inner) + 1)
-        self.step = np.full((len(inner) + 1, 256), -1, np.int32)
-        at = np.array(list(below), np.int64)
-        self.step[row[at[:, 0]], at[:, 1]] = list(below.values())
-        self.row, self.ends = row, np.array(ends, np.int32)
+        self.steps = Numbers(len(below).bit_length() + 1)
+        self.steps.add(np.array(list(below), np.uint64), np.zeros(len(below), np.uint64), np.array(list(below.values()), np.int32))
+        self.ends = np.array(ends, np.int32)
+
+    def _step(self, node: np.ndarray, byte: np.ndarray) -> np.ndarray:
+        """The next node, or -1."""
+        key = node.astype(np.uint64) << np.uint64(8) | byte
+        return self.steps.find(key, np.zeros(len(key), np.uint64))
 
     def _longest(self, flat: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For every byte position the longest token that starts there, and its length."""
         token, length = self.single[flat].astype(np.int32), np.ones(len(flat), np.int32)
         live = np.arange(len(flat))
-        node = self.step[self.row[0], flat]
+        node = self._step(np.zeros(len(flat), np.int32), flat)
         depth = 1
         while True:
             inside = live + depth < end[live]
             live, node = live[inside], node[inside]
-            node = self.step[self.row[node], flat[live + depth]]
+            node = self._step(node, flat[live + depth])
             live, node = live[node >= 0], node[node >= 0]
             if not live.size:
                 return token, length

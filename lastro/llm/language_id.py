@@ -14,7 +14,6 @@ import functools
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -141,11 +140,11 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Da
     """
     names, matrix = list(prototypes), np.array(list(prototypes.values())).reshape(-1, DIMENSIONS)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for series in batches:
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in batches:
             lang, score = [], []
-            for _, texts in _blocks(pa.RecordBatch.from_arrays([pa.array(series, pa.string(), from_pandas=True)], ["text"])):
+            for _, texts in _blocks(pa.RecordBatch.from_arrays([column], ["text"])):
                 profile = bundle(*letter_runs(texts), len(texts))
                 length = np.linalg.norm(profile, axis=1)
                 if not names:
@@ -154,7 +153,7 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Da
                 best = cosine.argmax(1)
                 lang += [names[b] if n else UNKNOWN for b, n in zip(best, length)]
                 score += np.clip(cosine.max(1), 0, 1).tolist()
-            yield pd.DataFrame({"lang_pred": lang, "score": score})
+            yield pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score, pa.float64())], ["lang_pred", "score"])
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("lang_pred", "score")]
     guess = docs.select(*kept, predict("text").alias("_guess_"))

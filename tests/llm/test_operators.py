@@ -417,3 +417,15 @@ def test_models_tell_rare_scripts_apart(spark, size):
     scores = {r.doc_id: r.score for r in lm_scoring.cross_entropy_difference(docs, size).collect()}
     assert len(scores) == len(rows)
     assert max(scores[100 + i] for i in range(20)) < min(scores[200 + i] for i in range(20))
+
+
+def test_codec_takes_little_memory():
+    """Every worker process has a codec of its own."""
+    import tracemalloc
+
+    tracemalloc.start()
+    try:
+        codec = bpe.Codec(bpe.default_vocabulary())
+        assert codec.bytes_of and tracemalloc.get_traced_memory()[0] < 70_000_000
+    finally:
+        tracemalloc.stop()
