@@ -8,6 +8,8 @@ Training is distributed by Spark ML and repeatable for a fixed seed.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -41,6 +43,7 @@ NUMERIC = [
     "company_contracts",
 ]
 CATEGORICAL = ["familia_c", "codigo_c"]
+CONTRACTS_PER_TASK = 50_000
 
 
 def features(loans: DataFrame, products: DataFrame) -> DataFrame:
@@ -95,12 +98,23 @@ def split_by_number(feats: DataFrame, holdout_mod: int = 5) -> tuple[DataFrame,
     return feats.where(~held), feats.where(held)
 
 
+def dealt_evenly(rows: DataFrame) -> DataFrame:
+    """Spread training rows over tasks of at most about ``CONTRACTS_PER_TASK``.
+
+    Stored features are small, and Spark would read very many of them in one
+    task, which keeps them unpacked while it trains.  The fixed order in each
+    task makes training repeatable.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / CONTRACTS_PER_TASK))
+    return rows.repartition(tasks, "numero_contrato").sortWithinPartitions("numero_contrato")
+
+
 def default_risk_model(loans: DataFrame, products: DataFrame, model_path: str, seed: int = 7) -> DataFrame:
     """Train on contracts not divisible by 5, save the model to
     ``model_path`` and return ``p_default`` for the held-out contracts."""
     feats = stored(features(loans, products), "risk-features")
     train, held = split_by_number(feats)
-    model = pipeline(seed).fit(train.where(F.col("label").isNotNull()))
+    model = pipeline(seed).fit(dealt_evenly(train.where(F.col("label").isNotNull())))
     model.write().overwrite().save(model_path)
     scored = PipelineModel.load(model_path).transform(held)
     return scored.select("numero_contrato", vector_to_array("probability")[1].alias("p_default"))
