@@ -44,3 +44,20 @@ def test_batches_and_restarts_change_nothing(spark, data_root, scratch, name, wa
     expected = expected_events(spark, folder)
     assert {e[3] for e in expected} >= {"new", "changed"}
     assert_same_rows(rows_of(spark.read.parquet(f"{scratch}/feed")), expected)
+
+
+def test_silent_contracts_build_no_frame():
+    import pandas as pd
+
+    from lastro.streaming.contracts import _feed_events
+
+    class Kept:  # a made-up state: the contract's last file and message
+        exists, get = True, (pd.Timestamp("2024-01-01"), "a", "same")
+
+        def update(self, new):
+            self.get = new
+
+    kept = Kept()
+    again = pd.DataFrame({"modified_at": [pd.Timestamp("2024-01-02")], "doc_path": ["b"], "value": ["same"]})
+    assert list(_feed_events((1,), iter([again]), kept)) == []
+    assert kept.get == (pd.Timestamp("2024-01-02"), "b", "same")
