@@ -98,14 +98,17 @@ def split_by_number(feats: DataFrame, holdout_mod: int = 5) -> tuple[DataFrame,
     return feats.where(~held), feats.where(held)
 
 
-def dealt_evenly(rows: DataFrame) -> DataFrame:
-    """Spread training rows over tasks of at most about ``CONTRACTS_PER_TASK``.
+def dealt_evenly(rows: DataFrame, per_task: int = CONTRACTS_PER_TASK) -> DataFrame:
+    """Spread training rows over tasks if one task could get more than ``per_task``.
 
     Stored features are small, and Spark would read very many of them in one
     task, which keeps them unpacked while it trains.  The fixed order in each
     task makes training repeatable.
     """
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / CONTRACTS_PER_TASK))
+    count = rows.count()
+    if count <= per_task:
+        return rows
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count / per_task))
     return rows.repartition(tasks, "numero_contrato").sortWithinPartitions("numero_contrato")
 
 

@@ -10,6 +10,6 @@ from lastro.plans.risk import dealt_evenly
 
 
 def test_training_rows_are_spread(spark):
-    rows = dealt_evenly(spark.range(4000).withColumnRenamed("id", "numero_contrato").coalesce(1))
+    rows = dealt_evenly(spark.range(4000).withColumnRenamed("id", "numero_contrato").coalesce(1), per_task=1000)
     assert rows.count() == 4000
     assert max(Counter(r[0] for r in rows.select(F.spark_partition_id()).collect()).values()) < 2000
