@@ -112,3 +112,10 @@ def test_current_holders_clean_names(spark):
     df = spark.createDataFrame(rows, "agencia string, conta string, cnpj string, nome string, atualizado_em timestamp_ntz")
     got = H.current_holders(df).collect()
     assert [(r.agencia, r.cnpj, r.nome) for r in got] == [("0417", "12345678000195", "Cer\u00e1mica Boa")]
+
+
+def test_dict_text_holds_the_rendering_once(spark):
+    def size(n):
+        return str(dict_text([(f"f{i}", F.col(f"c{i}")) for i in range(n)])).count("contains")
+
+    assert size(10) == size(1) > 0

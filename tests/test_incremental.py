@@ -106,6 +106,20 @@ def test_paced_publish_bounds_batches(spark, data_root, scratch, max_files):
     assert len(offsets) >= 12 // max_files
 
 
+def test_quick_logs_only_for_the_run(spark, scratch):
+    key = SC.LOG_WRITER_KEY
+    with SC._quick_logs(spark, scratch):
+        assert spark.conf.get(key) == SC.PLAIN_RENAMES
+    assert spark.conf.get(key, None) is None
+    spark.conf.set(key, "a.Writer")
+    try:
+        with SC._quick_logs(spark, scratch):
+            assert spark.conf.get(key) == "a.Writer"
+        assert spark.conf.get(key) == "a.Writer"
+    finally:
+        spark.conf.unset(key)
+
+
 def test_watermark_drops_late_messages(spark, scratch):
     from lastro.streaming import telemetry as ST
 
